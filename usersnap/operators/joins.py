@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Landing catalogues, calendars of snapshot days and similar dimension tables
+# stay far below this; above it the join falls back to a shuffle join.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `small` for broadcast only after counting it.
+
+    The count runs one cheap job on the (already small, column-pruned) side.
+    When it exceeds `max_rows` the side is returned unmarked and Spark plans a
+    shuffle join, with adaptive execution still free to pick the strategy at
+    run time.
+    """
+    rows = small.count()
+    return F.broadcast(small) if rows <= max_rows else small
