@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ["user_records", "landed_files", "stored_users", "column_rules"]
@@ -36,6 +37,8 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         v = v.replace(tzinfo=None) if v.tzinfo else v
         return v.date() if v.time() == dt.time(0) else v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):

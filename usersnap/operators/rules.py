@@ -23,9 +23,13 @@ class TableRules:
     length_limits: dict[str, int]
 
 
-def read_rules(rules: DataFrame, table: DataFrame) -> TableRules:
-    """Primary key and the length limits that apply to text columns of `table`."""
-    text_columns = {f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)}
+def read_rules(rules: DataFrame, table: DataFrame, skip_lengths=()) -> TableRules:
+    """Primary key and the length limits that apply to text columns of `table`.
+
+    Columns in `skip_lengths` get no length rule (for instance a raw date
+    text whose stored form is a date).
+    """
+    text_columns = {f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)} - set(skip_lengths)
     key = None
     limits: dict[str, int] = {}
     for row in rules.orderBy("position").collect():
@@ -79,14 +83,14 @@ def rule_violations(table: DataFrame, rules: DataFrame) -> DataFrame:
     return result
 
 
-def with_reasons(table: DataFrame, rules: DataFrame) -> DataFrame:
+def with_reasons(table: DataFrame, rules: DataFrame, skip_lengths=()) -> DataFrame:
     """Append `reasons` (sorted, distinct rule labels; empty when none) and `accepted`.
 
     Labels: key_null, key_not_int, key_duplicate and too_long:<column>.
     Duplicated key values are found by one aggregate and joined back on the
     integer value; adaptive execution splits a skewed key if one dominates.
     """
-    spec = read_rules(rules, table)
+    spec = read_rules(rules, table, skip_lengths)
     labels: list[Column] = []
     labelled = table
     if spec.key is not None:
