@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usersnap.sources.landing import DETECT, accepted_records, parse_landed_texts
+from usersnap.sources.landing import DETECT, accepted_records, as_text, file_name_of, parse_landed_texts
 
 # Landing paths look like landing/users/<yyyy-MM-dd>/users-<feed>-<shard>.json.
 DEFAULT_PATTERN = "landing/users/*/*.json"
@@ -25,21 +25,23 @@ def landing_stream(
 ) -> DataFrame:
     """One row per newly landed file: file_name, snapshot_day, landed_at, content.
 
-    `landed_at` is the file's modification time. Files are never aged out
+    The `binaryFile` source gives one row per file; `landed_at` is the
+    file's modification time. Zero-byte files are skipped by Spark's file
+    scans: they never reach a batch and so change nothing. Files are never aged out
     (`maxFileAge` is set far beyond any feed's history), because late files
     must still be seen.
     """
     root = landing_root.rstrip("/")
-    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{root}/{pattern}")
-    name = F.substring_index(F.col("_metadata.file_path"), root + "/", -1)
+    name = file_name_of(F.col("path"), root)
     return files.select(
         name.alias("file_name"),
         snapshot_day_of(name).alias("snapshot_day"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
+        F.col("modificationTime").alias("landed_at"),
+        as_text(F.col("content")).alias("content"),
     )
 
 
