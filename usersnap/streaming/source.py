@@ -11,6 +11,9 @@ from usersnap.sources.landing import DETECT, accepted_records, as_text, file_nam
 DEFAULT_PATTERN = "landing/users/*/*.json"
 DAY_IN_PATH = r"landing/users/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
+# The binaryFile source's fixed columns; a stream needs them declared.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def snapshot_day_of(file_name: Column) -> Column:
     """The snapshot day named by a landing path."""
@@ -32,7 +35,7 @@ def landing_stream(
     must still be seen.
     """
     root = landing_root.rstrip("/")
-    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{root}/{pattern}")
