@@ -1,11 +1,11 @@
 """Change detection between snapshots: sets of records per id, presence, versions.
 
-Comparisons of the *set* of records an id carries are exact and never
-gather an id's records in one place: both sides are reduced to distinct
-(key, payload) rows and matched with a full outer equi-join on key and
-payload (NULL equal to NULL). A key whose rows all match on both sides has
-equal sets. A heavy key is spread over the join by its payload hash, and
-the closing per-key aggregate combines partial results map-side.
+Comparisons of the *set* of records a key carries are exact and need no
+join: every row is tagged with the side it belongs to, one aggregate per
+(key, record) notes which sides hold that record, and one aggregate per key
+combines those notes. Grouping treats NULL as equal to NULL, and both
+aggregates combine map-side, so a key holding a large share of the rows
+never lands whole on one reducer.
 """
 
 from __future__ import annotations
@@ -18,25 +18,28 @@ from pyspark.sql import functions as F
 from usersnap.operators.joins import bounded_broadcast
 
 
+def _combine(tagged: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    # tagged: keys, payload and a boolean `_left` (True: left side, False: right side).
+    per_record = tagged.groupBy(*keys, *payload).agg(
+        F.max(F.col("_left")).alias("_l"), F.max(~F.col("_left")).alias("_r")
+    )
+    return per_record.groupBy(*keys).agg(
+        F.max("_l").alias("in_left"),
+        F.max("_r").alias("in_right"),
+        F.max(~(F.col("_l") & F.col("_r"))).alias("differs"),
+    )
+
+
 def compare_sets(left: DataFrame, right: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Per key: in_left, in_right and differs (the payload sets are not equal).
+    """Per key: in_left, in_right and differs (the sets of payload tuples are not equal).
 
     `keys` must be non-NULL on both sides; payload columns may hold NULLs,
     which compare equal.
     """
-    lhs = left.select(*keys, *payload).distinct().withColumn("_in_left", F.lit(True)).alias("l")
-    rhs = right.select(*keys, *payload).distinct().withColumn("_in_right", F.lit(True)).alias("r")
-    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys] + [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in payload]
-    matched = lhs.join(rhs, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys],
-        F.col("_in_left").isNotNull().alias("_l"),
-        F.col("_in_right").isNotNull().alias("_r"),
-    )
-    return matched.groupBy(*keys).agg(
-        F.max("_l").alias("in_left"),
-        F.max("_r").alias("in_right"),
-        F.max(~(F.col("_l") & F.col("_r"))).alias("differs"),
+    tagged = left.select(*keys, *payload, F.lit(True).alias("_left")).unionByName(
+        right.select(*keys, *payload, F.lit(False).alias("_left"))
     )
+    return _combine(tagged, keys, payload)
 
 
 def day_pairs(days: DataFrame) -> DataFrame:
@@ -50,22 +53,24 @@ def day_pairs(days: DataFrame) -> DataFrame:
     )
 
 
-def shift_to_next_day(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Re-label each row's snapshot_day as the following snapshot day (rows of the last day drop)."""
+def day_over_day(rows: DataFrame, days: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """For every day and key: present today, present the previous snapshot day, payload set differs.
+
+    Each row counts for its own day and, tagged as "previous", for the next
+    snapshot day (`explode` of the two), so one scan feeds both sides.
+    """
     pairs = bounded_broadcast(day_pairs(days))
-    return (
+    both = F.array(
+        F.struct(F.col("snapshot_day").alias("day"), F.lit(False).alias("_left")),
+        F.struct(F.col("next_day").alias("day"), F.lit(True).alias("_left")),
+    )
+    tagged = (
         rows.join(pairs, "snapshot_day")
-        .where(F.col("next_day").isNotNull())
-        .drop("snapshot_day")
-        .withColumnRenamed("next_day", "snapshot_day")
+        .select(key, *payload, F.explode(both).alias("_t"))
+        .where(F.col("_t.day").isNotNull())
+        .select(F.col("_t.day").alias("snapshot_day"), key, *payload, F.col("_t._left").alias("_left"))
     )
-
-
-def day_over_day(rows: DataFrame, days: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
-    """For every day and key: present today, present the previous snapshot day, payload set differs."""
-    today = rows.select("snapshot_day", key, *payload)
-    yesterday = shift_to_next_day(today, days)
-    return compare_sets(yesterday, today, ["snapshot_day", key], payload).select(
+    return _combine(tagged, ["snapshot_day", key], payload).select(
         "snapshot_day",
         key,
         F.col("in_right").alias("today"),
