@@ -59,9 +59,11 @@ def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of each first-seen cohort that are present on every later snapshot day.
 
     One aggregate per id gathers its distinct snapshot days (bounded by the
-    calendar); the first is the cohort day. The grid of (cohort, day) pairs
-    comes from exploding a date sequence per cohort and keeping the snapshot
-    days with an equi-join, so there is no cross join.
+    calendar); the first is the cohort day. Counting ids per (cohort, day)
+    leaves at most days x days rows, which one more aggregate folds into a
+    day -> count map per cohort. The grid of (cohort, later snapshot day)
+    comes from exploding a date sequence per cohort and keeping snapshot
+    days with an equi-join, so there is no cross join and one scan.
     """
     days = _days(spark, tables_dir)
     per_id = (
@@ -71,18 +73,25 @@ def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_set("snapshot_day")).alias("_days"))
         .select(F.col("_days")[0].alias("cohort_day"), F.explode("_days").alias("snapshot_day"))
     )
-    present = per_id.groupBy("cohort_day", "snapshot_day").agg(F.count(F.lit(1)).alias("present_users"))
-    cohorts = present.where("cohort_day = snapshot_day").select("cohort_day", F.col("present_users").alias("cohort_users"))
+    per_cohort = (
+        per_id.groupBy("cohort_day", "snapshot_day")
+        .agg(F.count(F.lit(1)).alias("present_users"))
+        .groupBy("cohort_day")
+        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_day", "present_users"))).alias("_present"))
+    )
     # One scalar: the last snapshot day closes every cohort's date sequence.
     last_day = days.agg(F.max("snapshot_day")).first()[0]
-    grid = (
-        cohorts.select(
-            "cohort_day", "cohort_users", F.explode(F.sequence("cohort_day", F.lit(last_day))).alias("snapshot_day")
-        )
-        .join(bounded_broadcast(days), "snapshot_day")
-    )
-    return grid.join(present, ["cohort_day", "snapshot_day"], "left").select(
-        "cohort_day", "snapshot_day", "cohort_users", F.coalesce("present_users", F.lit(0)).alias("present_users")
+    grid = per_cohort.select(
+        "cohort_day",
+        F.col("_present")[F.col("cohort_day")].alias("cohort_users"),
+        F.explode(F.sequence("cohort_day", F.lit(last_day))).alias("snapshot_day"),
+        "_present",
+    ).join(bounded_broadcast(days), "snapshot_day")
+    return grid.select(
+        "cohort_day",
+        "snapshot_day",
+        "cohort_users",
+        F.coalesce(F.col("_present")[F.col("snapshot_day")], F.lit(0)).cast("bigint").alias("present_users"),
     )
 
 
