@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usersnap import functions as UF
@@ -94,7 +94,11 @@ def email_domain_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country key, each raw spelling sent, its rows and the number of spellings."""
+    """Per country key, each raw spelling sent, its rows and the number of spellings.
+
+    The spelling counts are aggregated first; the number of spellings per key
+    is a window over that small table (one row per distinct spelling).
+    """
     spellings = (
         user_records(spark, tables_dir)
         .select(UF.country_key("country").alias("country_key"), F.col("country").alias("spelling"))
@@ -102,8 +106,7 @@ def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame
         .groupBy("country_key", "spelling")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    variants = spellings.groupBy("country_key").agg(F.count(F.lit(1)).alias("variants"))
-    return spellings.join(variants, "country_key")
+    return spellings.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("country_key")))
 
 
 def ip_validity_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
