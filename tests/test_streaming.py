@@ -69,7 +69,7 @@ def test_country_counts_survive_restarts(spark, scratch):
     _land(root, "2026-10-02", "b.json", [3])
     jobs.run_country_counts(spark, root, out, ckpt)
     jobs.run_country_counts(spark, root, out, ckpt)
-    assert [(r["country"], r["freq"]) for r in spark.read.parquet(out).collect()] == [("Peru", 3)]
+    assert [(r["country"], r["freq"]) for r in jobs.read_country_counts(spark, out).collect()] == [("Peru", 3)]
 
 
 def test_daily_users_drop_late_files_and_emit_closed_days(spark, scratch):

@@ -140,17 +140,26 @@ def run_country_counts(spark: SparkSession, landing_root: str, counts: str, chec
     """Running rows per cleaned country; the state store keeps the counts across restarts.
 
     A streaming aggregation in complete mode: the result has one row per
-    country, and each batch publishes the whole (small) table.
+    country, and each batch publishes the whole (small) table as its own
+    ``batch_id`` partition, so a reader never sees a half-written table and a
+    rerun batch rewrites only its own partition.
     """
     stream = landing_stream(spark, landing_root)
     per_country = clean_users(landed_records(parsed_landings(stream))).groupBy("country").agg(F.count(F.lit(1)).alias("freq"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts)
+        _write_batch_partition(batch, counts, batch_id, [])
 
     _run(per_country.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
+def read_country_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """The counts published by the latest batch."""
+    published = _read(spark, counts, "country string, freq bigint, batch_id int")
+    latest = published.agg(F.max("batch_id")).first()[0]
+    return published.where(F.col("batch_id") == F.lit(latest)).select("country", "freq")
+
+
 MICROS_PER_DAY = 86_400_000_000
 
 
