@@ -209,3 +209,18 @@ def test_jdbc_overwrite_keeps_old_table_when_input_fails(spark):
     with pytest.raises(Exception):
         overwrite_jdbc_table(broken, url, "people", props)
     assert _rows(read_jdbc_table(spark, url, "people", props), ["name"]) == [("a",), ("b",)]
+
+
+def test_replace_rows_keeps_the_target_when_the_write_fails(spark, scratch):
+    from usersnap.sources.catalog import replace_rows
+
+    table = _target(spark, scratch)
+    root = os.path.join(scratch, "in")
+    extract_job(spark, root, _landing(spark, root, [("2026-10-01", [_user(1)])]), table)
+    before = _rows(spark.table(table), ["id"])
+    # The cast fails at run time (ANSI mode), in the middle of the write.
+    failing = spark.table(table).withColumn("id", F.concat(F.lit("x"), F.col("id")).cast("int").cast("string"))
+    with pytest.raises(Exception):
+        replace_rows(failing, table)
+    spark.catalog.refreshTable(table)
+    assert _rows(spark.table(table), ["id"]) == before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,27 @@ def table_columns(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def replace_rows(df: DataFrame, table: str) -> None:
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def replace_rows(df: DataFrame, table: str) -> str:
     """Replace every row of `table` with `df`, matched to the table's columns by name.
 
-    `insertInto` keeps the table (its declared column order and location) and
-    swaps its files, so the table never needs to be dropped.
+    The rows are written to a new version folder beside the current one; only
+    after that write has committed is the table pointed at it (`ALTER TABLE
+    ... SET LOCATION`, a catalog update). A failure at any point before leaves
+    the table and its files as they were. Earlier versions are kept for
+    rollback. Returns the new location.
     """
-    columns = df.sparkSession.table(table).columns
-    df.select(*[F.col(c) for c in columns]).write.insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    current = table_location(spark, table).rstrip("/")
+    stem = re.sub(r"\.v[0-9a-f]{32}$", "", current)
+    fresh = f"{stem}.v{uuid.uuid4().hex}"
+    df.select(*[F.col(c) for c in columns]).write.parquet(fresh)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
+    spark.catalog.refreshTable(table)
+    return fresh
