@@ -60,10 +60,13 @@ def run_snapshot_refresh(
     """Keep `target` equal to the accepted files of the newest snapshot day seen so far.
 
     Per batch: files are parsed and classified first (rejected ones are
-    recorded with their reason); then, if the batch brings a newer day, the
-    target is replaced by that day's rows; rows of the current day are added
-    as the batch's own partition; older days are not applied. Runs until the
-    files available now are processed; call again to resume.
+    recorded with their reason); then the batch's rows of its newest day are
+    written as the batch's own (day, batch) partition, unless an even newer
+    day is already in the target (older days are not applied). Nothing is
+    ever deleted: the target as read (`read_target`) is the newest day
+    present, so a newer day replaces the older one the moment its write
+    commits, and a batch that runs again rewrites only its own partition.
+    Runs until the files available now are processed; call again to resume.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -74,22 +77,10 @@ def run_snapshot_refresh(
             newest = rows.agg(F.max("snapshot_day")).first()[0]
             if newest is None:
                 return
-            current = None
-            if _path_exists(spark, target):
-                current = spark.read.parquet(target).agg(F.max("snapshot_day")).first()[0]
+            current = _read(spark, target, HISTORY_SCHEMA).agg(F.max("snapshot_day")).first()[0]
             if current is not None and newest < current:
                 return
-            if current is not None and newest == current:
-                _write_batch_partition(rows.where(F.col("snapshot_day") == F.lit(newest)), target, batch_id, ["snapshot_day"])
-            else:
-                (
-                    rows.where(F.col("snapshot_day") == F.lit(newest))
-                    .withColumn("batch_id", F.lit(batch_id))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "static")
-                    .partitionBy("snapshot_day", "batch_id")
-                    .parquet(target)
-                )
+            _write_batch_partition(rows.where(F.col("snapshot_day") == F.lit(newest)), target, batch_id, ["snapshot_day"])
         finally:
             parsed.unpersist()
 
@@ -104,8 +95,13 @@ HISTORY_SCHEMA = (
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The refreshed target's rows (file_name, row_in_file and the cleaned columns)."""
-    return _read(spark, target, HISTORY_SCHEMA).select("file_name", "row_in_file", *CLEAN_FIELDS)
+    """The refreshed target: rows of the newest snapshot day present (file_name, row_in_file, cleaned columns).
+
+    The day is a partition column, so the filter prunes every other day's files.
+    """
+    written = _read(spark, target, HISTORY_SCHEMA)
+    newest = written.agg(F.max("snapshot_day")).first()[0]
+    return written.where(F.col("snapshot_day") == F.lit(newest)).select("file_name", "row_in_file", *CLEAN_FIELDS)
 
 
 def run_snapshot_history(
