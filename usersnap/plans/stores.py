@@ -55,10 +55,12 @@ def write_history_days(days: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite makes reloading a day idempotent and leaves
     all other days alone; a rerun after a failure rewrites the same days.
+    The `rebalance` hint clusters rows by day so each task writes few files,
+    while adaptive execution splits a day that is too large for one task.
     """
     (
         days.select(*HISTORY_COLUMNS)
-        .repartition("snapshot_day")
+        .hint("rebalance", "snapshot_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_day")
@@ -112,7 +114,7 @@ def upsert_by_id(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
     merged = kept.select(*CLEAN_FIELDS, "id_bucket").unionByName(winners.select(*CLEAN_FIELDS, "id_bucket"))
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition("id_bucket")
+        merged.hint("rebalance", "id_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_bucket")
