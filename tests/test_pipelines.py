@@ -224,3 +224,20 @@ def test_replace_rows_keeps_the_target_when_the_write_fails(spark, scratch):
         replace_rows(failing, table)
     spark.catalog.refreshTable(table)
     assert _rows(spark.table(table), ["id"]) == before
+
+
+def test_positions_are_exact_when_a_lines_file_is_split(spark, scratch):
+    from usersnap.sources.landing import read_user_json_splits, with_positions
+
+    lines = _write(scratch, "big.json", "".join(json.dumps(_user(i)) + "\n" for i in range(300)))
+    array = _write(scratch, "arr.json", _array([_user(1000 + i) for i in range(50)]))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        raw = read_user_json_splits(spark, [(lines, LINES), (array, ARRAY)], scratch)
+        assert raw.select("file_name", "_split").distinct().count() > 10
+        got = _rows(with_positions(raw), ["file_name", "row_in_file", "id"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted([("big.json", i, str(i)) for i in range(300)] + [("arr.json", i, str(1000 + i)) for i in range(50)])
+    assert got == want
