@@ -37,11 +37,22 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by
     )
 
 
-def _record_rejected(parsed: DataFrame, path: str, batch_id: int) -> None:
-    rejected = parsed.where(F.col("status") != "accepted").select(
+def _summary(parsed: DataFrame):
+    """Newest snapshot day among accepted files and the number of rejected files, in one pass."""
+    accepted = F.col("status") == "accepted"
+    return parsed.agg(
+        F.max(F.when(accepted, F.col("snapshot_day"))).alias("newest"),
+        F.count_if(~accepted).alias("rejected"),
+    ).first()
+
+
+def _record_rejected(parsed: DataFrame, path: str, batch_id: int, rejected: int) -> None:
+    if not rejected:
+        return
+    rows = parsed.where(F.col("status") != "accepted").select(
         "file_name", "snapshot_day", "landed_at", F.col("status").alias("reason")
     )
-    _write_batch_partition(rejected, path, batch_id, [])
+    _write_batch_partition(rows, path, batch_id, [])
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -69,18 +80,20 @@ def run_snapshot_refresh(
     Runs until the files available now are processed; call again to resume.
     """
 
+    # The target's newest day, read once per run and kept up to date by the batches.
+    state = {"current": _read(spark, target, HISTORY_SCHEMA).agg(F.max("snapshot_day")).first()[0]}
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _record_rejected(parsed, rejected, batch_id)
-            rows = clean_users(landed_records(parsed)).select(*HISTORY_COLUMNS)
-            newest = rows.agg(F.max("snapshot_day")).first()[0]
-            if newest is None:
+            summary = _summary(parsed)
+            _record_rejected(parsed, rejected, batch_id, summary["rejected"])
+            newest, current = summary["newest"], state["current"]
+            if newest is None or (current is not None and newest < current):
                 return
-            current = _read(spark, target, HISTORY_SCHEMA).agg(F.max("snapshot_day")).first()[0]
-            if current is not None and newest < current:
-                return
-            _write_batch_partition(rows.where(F.col("snapshot_day") == F.lit(newest)), target, batch_id, ["snapshot_day"])
+            rows = clean_users(landed_records(parsed)).where(F.col("snapshot_day") == F.lit(newest))
+            _write_batch_partition(rows.select(*HISTORY_COLUMNS), target, batch_id, ["snapshot_day"])
+            state["current"] = newest
         finally:
             parsed.unpersist()
 
@@ -117,7 +130,10 @@ def run_snapshot_history(
     def append(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _record_rejected(parsed, rejected, batch_id)
+            summary = _summary(parsed)
+            _record_rejected(parsed, rejected, batch_id, summary["rejected"])
+            if summary["newest"] is None:
+                return
             rows = clean_users(landed_records(parsed)).select(*HISTORY_COLUMNS)
             _write_batch_partition(rows, history, batch_id, ["snapshot_day"])
         finally:
