@@ -30,16 +30,6 @@ def effective_landings(landed_files: DataFrame) -> DataFrame:
     )
 
 
-def first_landings(landed_files: DataFrame) -> DataFrame:
-    """The first landing of each file_name (arrival order: landed_at, then landing_id)."""
-    earliest_first = Window.partitionBy("file_name").orderBy("landed_at", "landing_id")
-    return (
-        landed_files.withColumn("_rank", F.row_number().over(earliest_first))
-        .where("_rank = 1")
-        .drop("_rank")
-    )
-
-
 def records_of(user_records: DataFrame, landings: DataFrame) -> DataFrame:
     """Attach snapshot_day, file_name and landed_at to the records of `landings`.
 
@@ -60,10 +50,3 @@ def latest_snapshot(user_records: DataFrame, landed_files: DataFrame) -> DataFra
     records = effective_records(user_records, landed_files)
     last_day = records.agg(F.max("snapshot_day").alias("snapshot_day"))
     return records.join(F.broadcast(last_day), "snapshot_day", "left_semi")
-
-
-def snapshot_days(records: DataFrame) -> DataFrame:
-    """Calendar of snapshot days with records: snapshot_day and its 0-based index."""
-    days = records.select("snapshot_day").distinct()
-    ordered = Window.orderBy("snapshot_day")
-    return days.withColumn("day_index", F.row_number().over(ordered) - 1)
