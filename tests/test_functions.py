@@ -157,3 +157,9 @@ def test_email_key(spark):
 )
 def test_integer_id(spark, text, value):
     assert _apply(spark, UF.integer_id, [text]) == [value]
+
+
+def test_id_kind(spark):
+    values = ["12", " 12", "+12", "012", "-0", "99999999999", "12.5", "x12", "", "  ", None, "-7"]
+    want = ["canonical", "spaced", "signed", "padded", "padded", "overflow", "fractional", "other", "blank", "blank", "missing", "canonical"]
+    assert _apply(spark, UF.id_kind, values) == want

@@ -16,3 +16,29 @@ def integer_id(c) -> Column:
     """
     t = F.trim(as_column(c))
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
+
+
+def id_kind(c) -> Column:
+    """What shape an id text has.
+
+    'missing' (NULL), 'blank' (empty or only blanks), 'canonical' (an int32
+    in its plain decimal spelling), 'spaced' (a canonical id inside blanks),
+    'signed' (a leading '+'), 'padded' (leading zeros), 'overflow' (digits
+    beyond the int32 range), 'fractional' (digits with a decimal point) or
+    'other'.
+    """
+    c = as_column(c)
+    t = F.trim(c)
+    value = integer_id(c)
+    canonical_text = value.cast("string")
+    return (
+        F.when(c.isNull(), "missing")
+        .when(t == "", "blank")
+        .when(value.isNotNull() & (c == canonical_text), "canonical")
+        .when(value.isNotNull() & (t == canonical_text), "spaced")
+        .when(value.isNotNull() & t.startswith("+"), "signed")
+        .when(value.isNotNull(), "padded")
+        .when(t.rlike(r"^[+-]?[0-9]+\z"), "overflow")
+        .when(t.rlike(r"^[+-]?[0-9]*\.[0-9]+\z"), "fractional")
+        .otherwise("other")
+    )

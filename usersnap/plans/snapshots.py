@@ -115,3 +115,12 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_records"))
         .where("rows >= 2")
     )
+
+
+def id_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot day, rows and distinct id texts by kind of id (canonical, padded, overflow, ...)."""
+    return (
+        _effective(spark, tables_dir)
+        .groupBy("snapshot_day", UF.id_kind("id").alias("id_kind"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"))
+    )
