@@ -189,10 +189,12 @@ def run_daily_users_late_cutoff(
 ) -> None:
     """Distinct users per snapshot day from files landing before day + `allowance_days`, 00:00 UTC.
 
-    Per batch: late files are recorded under ``dropped``; the distinct
-    (day, id) pairs and the files of counted ones are kept per batch; then
-    every day whose allowance has passed by the newest arrival so far is
-    emitted once under ``emitted`` (exact distinct ids over that day's pairs).
+    Per batch: late files are recorded under ``dropped``; counted files go
+    to ``files`` and their distinct (day, id) pairs to ``pairs``, partitioned
+    by day. Then every day whose allowance has passed by the newest arrival
+    so far, and that was not emitted yet, is emitted once under ``emitted``:
+    the due days come from the small ``files`` table, and only their
+    partitions of ``pairs`` are read.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -201,16 +203,12 @@ def run_daily_users_late_cutoff(
             counted = F.unix_micros("landed_at") < _deadline_micros(F.col("snapshot_day"), allowance_days)
             _write_batch_partition(parsed.where(~counted).select("file_name", "snapshot_day", "landed_at"), f"{out}/dropped", batch_id, [])
             kept = parsed.where(counted)
-            _write_batch_partition(kept.select("snapshot_day", "file_name"), f"{out}/files", batch_id, [])
+            _write_batch_partition(kept.select("snapshot_day", "file_name", "landed_at"), f"{out}/files", batch_id, [])
             pairs = landed_records(kept).where(F.col("id").isNotNull()).select("snapshot_day", "id").distinct()
-            _write_batch_partition(pairs, f"{out}/pairs", batch_id, [])
+            _write_batch_partition(pairs, f"{out}/pairs", batch_id, ["snapshot_day"])
         finally:
             parsed.unpersist()
-        arrived = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        _write_batch_partition(
-            spark.createDataFrame([(arrived,)], "arrived_micros bigint"), f"{out}/clock", batch_id, []
-        )
-        now = spark.read.parquet(f"{out}/clock").agg(F.max("arrived_micros")).first()[0]
+        now = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         if now is not None:
             emit_due_days(spark, out, now, allowance_days, batch_id)
 
@@ -218,8 +216,8 @@ def run_daily_users_late_cutoff(
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-PAIRS_SCHEMA = "snapshot_day date, id string, batch_id int"
-FILES_SCHEMA = "snapshot_day date, file_name string, batch_id int"
+PAIRS_SCHEMA = "id string, snapshot_day date, batch_id int"
+FILES_SCHEMA = "snapshot_day date, file_name string, landed_at timestamp, batch_id int"
 TOTALS_SCHEMA = "snapshot_day date, users bigint, files bigint, batch_id int"
 
 
@@ -229,19 +227,37 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _day_totals(spark: SparkSession, out: str) -> DataFrame:
-    users = _read(spark, f"{out}/pairs", PAIRS_SCHEMA).groupBy("snapshot_day").agg(F.count_distinct("id").alias("users"))
-    files = _read(spark, f"{out}/files", FILES_SCHEMA).groupBy("snapshot_day").agg(F.count_distinct("file_name").alias("files"))
-    return files.join(users, "snapshot_day", "left").select(
+def _day_totals(spark: SparkSession, out: str, days: list | None = None) -> DataFrame:
+    """Distinct users and counted files per day, for `days` only when given (partition pruning)."""
+    pairs = _read(spark, f"{out}/pairs", PAIRS_SCHEMA)
+    files = _read(spark, f"{out}/files", FILES_SCHEMA)
+    if days is not None:
+        pairs = pairs.where(F.col("snapshot_day").isin(days))
+        files = files.where(F.col("snapshot_day").isin(days))
+    users = pairs.groupBy("snapshot_day").agg(F.count_distinct("id").alias("users"))
+    per_day = files.groupBy("snapshot_day").agg(F.count_distinct("file_name").alias("files"))
+    return per_day.join(users, "snapshot_day", "left").select(
         "snapshot_day", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), "files"
     )
 
 
 def emit_due_days(spark: SparkSession, out: str, now_micros: int, allowance_days: int, batch_id: int) -> None:
-    """Emit, once, every day whose allowance ended by `now_micros` (an arrival time)."""
-    due = _day_totals(spark, out).where(_deadline_micros(F.col("snapshot_day"), allowance_days) <= F.lit(now_micros))
+    """Emit, once, every day whose allowance ended by `now_micros` (an arrival time).
+
+    The candidate days are one row per calendar day, so they are collected
+    to name the day partitions to read.
+    """
     done = _read(spark, f"{out}/emitted", TOTALS_SCHEMA).select("snapshot_day")
-    _write_batch_partition(due.join(done, "snapshot_day", "left_anti"), f"{out}/emitted", batch_id, [])
+    due = (
+        _read(spark, f"{out}/files", FILES_SCHEMA)
+        .select("snapshot_day")
+        .distinct()
+        .where(_deadline_micros(F.col("snapshot_day"), allowance_days) <= F.lit(now_micros))
+        .join(done, "snapshot_day", "left_anti")
+    )
+    days = [r["snapshot_day"] for r in due.collect()]
+    if days:
+        _write_batch_partition(_day_totals(spark, out, days), f"{out}/emitted", batch_id, [])
 
 
 def emitted_days(spark: SparkSession, out: str) -> DataFrame:
