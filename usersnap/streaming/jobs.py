@@ -17,7 +17,6 @@ from usersnap.schema import CLEAN_FIELDS
 from usersnap.streaming.source import landed_records, landing_stream, parsed_landings
 
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
-REJECTED_COLUMNS = ["file_name", "snapshot_day", "landed_at", "reason"]
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
