@@ -241,3 +241,13 @@ def test_positions_are_exact_when_a_lines_file_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = sorted([("big.json", i, str(i)) for i in range(300)] + [("arr.json", i, str(1000 + i)) for i in range(50)])
     assert got == want
+
+
+def test_jdbc_numeric_split_reads_every_row_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(i if i % 7 else None, f"n{i}") for i in range(100)], "k int, name string")
+    overwrite_jdbc_table(df, url, "nums", props)
+    got = read_jdbc_table(spark, url, "nums", props, numeric_column="k", lower=10, upper=60, partitions=5)
+    assert got.rdd.getNumPartitions() == 5
+    assert sorted(r["name"] for r in got.collect()) == sorted(f"n{i}" for i in range(100))
