@@ -251,3 +251,12 @@ def test_jdbc_numeric_split_reads_every_row_once(spark):
     got = read_jdbc_table(spark, url, "nums", props, numeric_column="k", lower=10, upper=60, partitions=5)
     assert got.rdd.getNumPartitions() == 5
     assert sorted(r["name"] for r in got.collect()) == sorted(f"n{i}" for i in range(100))
+
+
+def test_extract_job_replaces_with_an_empty_snapshot_only_when_allowed(spark, scratch):
+    root = os.path.join(scratch, "in")
+    table = _target(spark, scratch)
+    extract_job(spark, root, _landing(spark, root, [("2026-10-01", [_user(1)])]), table)
+    empty_root = os.path.join(scratch, "in2")
+    empty = _landing(spark, empty_root, [("2026-10-02", "[]")])
+    assert extract_job(spark, empty_root, empty, table, allow_empty=True).count() == 0
