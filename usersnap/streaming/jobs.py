@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from usersnap.operators.clean import clean_users
 from usersnap.schema import CLEAN_FIELDS
-from usersnap.streaming.source import landed_records, landing_stream, parsed_landings
+from usersnap.streaming.source import DEFAULT_FILES_PER_TRIGGER, landed_records, landing_stream, parsed_landings
 
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
 
@@ -65,7 +65,7 @@ def run_snapshot_refresh(
     target: str,
     rejected: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """Keep `target` equal to the accepted files of the newest snapshot day seen so far.
 
@@ -122,7 +122,7 @@ def run_snapshot_history(
     history: str,
     rejected: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """Append each new file's cleaned records to `history` exactly once (partitioned by day and batch)."""
 

@@ -11,6 +11,10 @@ from usersnap.sources.landing import DETECT, accepted_records, as_text, file_nam
 DEFAULT_PATTERN = "landing/users/*/*.json"
 DAY_IN_PATH = r"landing/users/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
+# Files per micro-batch: bounds a batch after a backlog (the jobs' results do
+# not depend on how files are split into batches).
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 # The binaryFile source's fixed columns; a stream needs them declared.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,7 +28,7 @@ def landing_stream(
     spark: SparkSession,
     landing_root: str,
     pattern: str = DEFAULT_PATTERN,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """One row per newly landed file: file_name, snapshot_day, landed_at, content.
 
