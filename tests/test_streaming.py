@@ -88,3 +88,16 @@ def test_daily_users_drop_late_files_and_emit_closed_days(spark, scratch):
     assert emitted == {"2026-10-01"}
     dropped = [r["file_name"] for r in spark.read.parquet(os.path.join(out, "dropped")).collect()]
     assert dropped == ["landing/users/2026-10-01/c.json"]
+
+
+def test_refresh_result_does_not_depend_on_batch_size(spark, scratch):
+    root = os.path.join(scratch, "in")
+    stamp = time.time() - 100
+    for n, (day, ids) in enumerate([("2026-10-01", [1]), ("2026-10-03", [2, 3]), ("2026-10-02", [4]), ("2026-10-03", [5])]):
+        _land(root, day, f"f{n}.json", ids, mtime=stamp + n)
+    results = []
+    for per_batch in (1, 1000):
+        out = os.path.join(scratch, f"out{per_batch}")
+        jobs.run_snapshot_refresh(spark, root, f"{out}/t", f"{out}/r", f"{out}/c", max_files_per_trigger=per_batch)
+        results.append(_ids(jobs.read_target(spark, f"{out}/t")))
+    assert results[0] == results[1] == ["2", "3", "5"]
