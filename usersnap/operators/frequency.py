@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usersnap.workspace import ensure_checkpoint_dir
+from usersnap.workspace import checkpointed
 
 
 def frequency(df: DataFrame, key: Column | str, key_name: str, count_name: str = "freq", by: Sequence[str] = ()) -> DataFrame:
@@ -89,12 +89,7 @@ def ranked(freq: DataFrame, key: str, count: str) -> DataFrame:
     gets its index inside its partition, and a tiny table of per-partition
     row counts gives every partition its starting offset.
     """
-    ensure_checkpoint_dir(freq.sparkSession)
-    in_order = (
-        freq.orderBy(*group_order(key, count))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    in_order = checkpointed(freq.orderBy(*group_order(key, count)).withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part").orderBy(*group_order(key, count))
     sizes = in_order.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

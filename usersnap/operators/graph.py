@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usersnap.workspace import ensure_checkpoint_dir
+from usersnap.workspace import checkpointed
 
 MAX_ROUNDS = 64
 
@@ -50,10 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     same type (self-loops and repeats are allowed). Returns ``node`` and
     ``component``; a node without edges is its own component.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
+    current = checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = checkpointed(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from usersnap import functions as UF
 from usersnap.operators.graph import connected_components
+from usersnap.workspace import checkpointed
 from usersnap.sources.tables import user_records
 
 
@@ -23,7 +24,7 @@ def linked_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = rows.select(UF.email_key("email").alias("email_key"), "id").where(F.col("email_key").isNotNull()).distinct()
     centres = pairs.groupBy("email_key").agg(F.min("id").alias("centre"))
     edges = pairs.join(centres, "email_key").select(F.col("id").alias("u"), F.col("centre").alias("v"))
-    labels = connected_components(nodes, edges).checkpoint(eager=True)
+    labels = checkpointed(connected_components(nodes, edges))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size"

@@ -15,7 +15,7 @@ from usersnap.operators.rules import with_reasons
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import declared_columns, ensure_table, table_columns
 from usersnap.sources.tables import column_rules, landed_files, stored_users, user_records
-from usersnap.workspace import ensure_checkpoint_dir, fresh_folder
+from usersnap.workspace import checkpointed, fresh_folder
 
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
 
@@ -101,7 +101,6 @@ def upsert_by_id(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
     are kept as they are. The merged buckets are checkpointed before the
     write, so the job never reads the files it replaces.
     """
-    ensure_checkpoint_dir(spark)
     winners = latest_per_key(
         snapshot.where(F.col("id").isNotNull()),
         "id",
@@ -112,7 +111,7 @@ def upsert_by_id(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
     current = spark.read.parquet(path).join(F.broadcast(touched), "id_bucket", "left_semi")
     kept = current.join(winners.select("id"), "id", "left_anti")
     merged = kept.select(*CLEAN_FIELDS, "id_bucket").unionByName(winners.select(*CLEAN_FIELDS, "id_bucket"))
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.hint("rebalance", "id_bucket")
         .write.mode("overwrite")

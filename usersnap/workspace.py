@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBFOLDER = "usersnap"
 
@@ -36,3 +37,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of a job (never reused, never cleared)."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder, with its lineage cut.
+
+    A reliable checkpoint runs a second job to write the data; persisting
+    first lets that job read the cached rows instead of recomputing them.
+    The cache is released once the checkpoint is written.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
