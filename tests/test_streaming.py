@@ -101,3 +101,17 @@ def test_refresh_result_does_not_depend_on_batch_size(spark, scratch):
         jobs.run_snapshot_refresh(spark, root, f"{out}/t", f"{out}/r", f"{out}/c", max_files_per_trigger=per_batch)
         results.append(_ids(jobs.read_target(spark, f"{out}/t")))
     assert results[0] == results[1] == ["2", "3", "5"]
+
+
+def test_refresh_keeps_the_report_current(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def users():
+        jobs.run_snapshot_refresh(spark, root, f"{out}/t", f"{out}/r", f"{out}/c", report=f"{out}/report")
+        rows = jobs.read_report(spark, f"{out}/report").where("section = 'users'").collect()
+        return rows[0]["value"]
+
+    _land(root, "2026-10-01", "a.json", [1, 2, 3])
+    assert users() == 3
+    _land(root, "2026-10-02", "b.json", [4])
+    assert users() == 1

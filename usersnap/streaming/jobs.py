@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usersnap.operators.clean import clean_users
+from usersnap.operators.report import insight_report
 from usersnap.schema import CLEAN_FIELDS
 from usersnap.streaming.source import DEFAULT_FILES_PER_TRIGGER, landed_records, landing_stream, parsed_landings
 
@@ -66,6 +67,7 @@ def run_snapshot_refresh(
     rejected: str,
     checkpoint: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    report: str | None = None,
 ) -> None:
     """Keep `target` equal to the accepted files of the newest snapshot day seen so far.
 
@@ -76,7 +78,10 @@ def run_snapshot_refresh(
     ever deleted: the target as read (`read_target`) is the newest day
     present, so a newer day replaces the older one the moment its write
     commits, and a batch that runs again rewrites only its own partition.
-    Runs until the files available now are processed; call again to resume.
+    With `report`, every batch that changes the target also publishes the
+    insight report of the new target there (as its own batch partition; see
+    `read_report`). Runs until the files available now are processed; call
+    again to resume.
     """
 
     # The target's newest day, read once per run and kept up to date by the batches.
@@ -95,6 +100,8 @@ def run_snapshot_refresh(
             state["current"] = newest
         finally:
             parsed.unpersist()
+        if report is not None:
+            _write_batch_partition(insight_report(read_target(spark, target)), report, batch_id, [])
 
     stream = landing_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(refresh), checkpoint)
@@ -116,6 +123,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return written.where(F.col("snapshot_day") == F.lit(newest)).select("file_name", "row_in_file", *CLEAN_FIELDS)
 
 
+REPORT_SCHEMA = "section string, extreme string, position bigint, label string, value bigint, batch_id int"
+
+
+def read_report(spark: SparkSession, report: str) -> DataFrame:
+    """The insight report published by the latest batch that changed the target."""
+    published = _read(spark, report, REPORT_SCHEMA)
+    latest = published.agg(F.max("batch_id")).first()[0]
+    return published.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
 def run_snapshot_history(
     spark: SparkSession,
     landing_root: str,
