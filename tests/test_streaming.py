@@ -6,7 +6,6 @@ import json
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from usersnap.streaming import jobs
 
