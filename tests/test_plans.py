@@ -36,3 +36,14 @@ def test_record_scans_read_only_needed_columns(spark, tables_dir):
     plan = _plan(job("country_frequency_by_day")(spark, tables_dir))
     scan = next(line for line in plan.splitlines() if re.search(r"FileScan parquet [^\n]*user_records", line))
     assert "ReadSchema: struct<landing_id:bigint,country:string>" in scan
+
+
+@pytest.mark.parametrize("name", ["top_k_countries", "top_k_email_domains", "preview"])
+def test_top_k_jobs_use_a_per_partition_top_k(spark, tables_dir, name):
+    assert "TakeOrderedAndProject" in _plan(job(name)(spark, tables_dir))
+
+
+def test_extremes_jobs_sort_nothing(spark, tables_dir):
+    for name in ("country_extremes", "email_domain_extremes", "daily_report_history"):
+        plan = _plan(job(name)(spark, tables_dir))
+        assert "Exchange rangepartitioning" not in plan and "TakeOrdered" not in plan
