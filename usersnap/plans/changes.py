@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from usersnap import functions as UF
 from usersnap.operators import landings as L
 from usersnap.operators.changes import compare_sets, day_over_day, versions
 from usersnap.operators.clean import clean_users
@@ -124,3 +125,22 @@ def snapshot_diff_vs_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise("unchanged")
     )
     return compared.select("id", change.alias("change"))
+
+
+def ip_validity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an id's IP address turned from valid to invalid or back.
+
+    An id's state on a day is the validity of its row from the latest-landed
+    landing, then the greatest row_in_file (a partial `max_by` per (day,
+    id)); it is compared with the state on the id's previous snapshot day
+    with a row. The window per id holds at most one row per snapshot day.
+    """
+    rows = _effective(spark, tables_dir).where(F.col("id").isNotNull())
+    pick = F.max_by(UF.ip_validity("ip_address"), F.struct("landed_at", "row_in_file", "landing_id"))
+    states = rows.groupBy("snapshot_day", "id").agg(pick.alias("ip_validity"))
+    previous = F.lag("ip_validity").over(Window.partitionBy("id").orderBy("snapshot_day"))
+    return (
+        states.withColumn("previous_validity", previous)
+        .where(F.col("previous_validity").isNotNull() & (F.col("previous_validity") != F.col("ip_validity")))
+        .select("snapshot_day", "id", "previous_validity", "ip_validity")
+    )
