@@ -16,7 +16,7 @@ TABLE_JOBS = [
     "ip_version_mix", "snapshot_volume_anomalies", "daily_report_history", "latest_record_per_user",
     "duplicate_id_report", "daily_user_changes", "daily_user_flow", "user_cohort_retention", "user_history_scd2",
     "landing_audit", "rewritten_paths", "duplicate_rows_per_landing", "approx_distinct_users",
-    "approx_daily_active_users", "approx_top_email_domains", "id_format_report",
+    "approx_daily_active_users", "approx_top_email_domains", "id_format_report", "ip_validity_changes",
 ]
 
 
