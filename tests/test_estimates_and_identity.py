@@ -62,6 +62,7 @@ def test_sampled_country_shares_close_to_exact(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     got = estimates.sampled_country_shares(spark, tables_dir).collect()
     assert abs(sum(r["approx_share"] for r in got) - 1.0) < 1e-9
+    assert all(0 <= r["standard_error"] < 0.05 for r in got)
     exact = duckdb_result(
         tables_dir,
         """SELECT country, count(*) / (SELECT count(*) FROM user_records) AS share FROM user_records GROUP BY 1""",

@@ -47,10 +47,17 @@ def sampled_shares(df: DataFrame, key: Column, name: str, fraction: float, seed:
     """Each key's share of a Bernoulli sample of the rows, with the sample counts.
 
     Sampling happens inside each scan task and the aggregate runs on the
-    sample only; shares are unbiased estimates of the full-data shares. The
+    sample only; shares are estimates of the full-data shares, with the
+    binomial standard error sqrt(p (1 - p) / n) of a sample of n rows. The
     closing window runs over the per-key counts, one row per key.
     """
     sample = df.select(key.alias(name)).sample(withReplacement=False, fraction=fraction, seed=seed)
     per_key = sample.groupBy(name).agg(F.count(F.lit(1)).alias("sampled_rows"))
     total = F.sum("sampled_rows").over(Window.partitionBy())
-    return per_key.withColumn("approx_share", F.col("sampled_rows") / total)
+    share = F.col("sampled_rows") / F.col("_n")
+    return (
+        per_key.withColumn("_n", total)
+        .withColumn("approx_share", share)
+        .withColumn("standard_error", F.sqrt(share * (1 - share) / F.col("_n")))
+        .drop("_n")
+    )
