@@ -11,6 +11,8 @@ The package is organised the way a Spark job is built:
 * ``plans``      the jobs: each takes ``(spark, tables_dir)`` and returns a
   DataFrame, reading the project tables from ``tables_dir``.
 * ``streaming``  Structured Streaming jobs over a landing folder.
+* ``session``    the Spark settings the jobs are written for.
+* ``workspace``  where jobs write: the session's shared checkpoint folder.
 """
 
 __version__ = "0.1.0"
