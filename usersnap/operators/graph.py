@@ -1,12 +1,15 @@
 """Connected components of large graphs with DataFrame operations.
 
-Alternating large-star and small-star rounds (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014): each round is a few
-aggregates and joins, the number of rounds grows with log^2 of the nodes, and
-at the fixed point every component is a star around its smallest node.
-Every round's edges are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute from the last round
-instead of from the start.
+Randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020): every node moves to the neighbour (or itself)
+that comes first in a random order, the edges follow, and edges within one node
+vanish. Each step takes away a constant share of the nodes whatever the graph
+looks like, so long chains need few steps; stars vanish in one or two.
+
+The moves are written to the shared folder before they are joined: lost tasks
+start from the last step, and Spark can split the partitions of a node with
+very many edges, which it does only if neither side of a join is an aggregate
+of the same stage.
 """
 
 from __future__ import annotations
@@ -14,33 +17,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usersnap.workspace import checkpointed
+from usersnap.workspace import stored
 
-MAX_ROUNDS = 64
 
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    rank = F.xxhash64("v", F.lit(step))
+    first = both.groupBy("u").agg(F.min_by("v", rank).alias("v"), F.min(rank).alias("rank"))
+    return first.select("u", F.when(F.xxhash64("u", F.lit(step)) < F.col("rank"), F.col("u")).otherwise(F.col("v")).alias("m"))
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The smallest node of the component of every node that has an edge.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    # Link every larger neighbour of u to the smallest node around u.
-    both = _undirected(edges)
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Link u and every smaller neighbour of u to the smallest of them.
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(smallest, "u")
-    return (
-        linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .unionByName(linked.select("u", F.col("m").alias("v")))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-    )
+    `edges` has columns ``u`` and ``v`` of the same type; self-loops, repeats
+    and NULL ends are left out. Returns ``node`` and ``component``; smallest
+    nodes are included.
+    """
+    left = stored(edges.where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "components")
+    places = None
+    step = 0
+    while places is None or not left.isEmpty():
+        moves = stored(_moves(left, step), "components")
+        ends = left.join(moves.withColumnRenamed("m", "a"), "u").join(moves.select(F.col("u").alias("v"), F.col("m").alias("b")), "v")
+        left = stored(ends.where("a != b").select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct(), "components")
+        if places is None:
+            places = moves.select(F.col("u").alias("node"), F.col("m").alias("place"))
+        else:
+            moved = places.join(moves.withColumnRenamed("u", "place"), "place", "left")
+            places = moved.select("node", F.coalesce("m", "place").alias("place"))
+        step += 1
+    places = stored(places, "components")
+    smallest = stored(places.groupBy("place").agg(F.min("node").alias("component")), "components")
+    return places.join(smallest, "place").select("node", "component")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,16 +59,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     same type (self-loops and repeats are allowed). Returns ``node`` and
     ``component``; a node without edges is its own component.
     """
-    current = checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for _ in range(MAX_ROUNDS):
-        nxt = checkpointed(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    # At the fixed point every edge points from a node to its component's root.
-    roots = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
-    roots = roots.groupBy("node").agg(F.min("root").alias("root"))
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+    roots = component_roots(edges)
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

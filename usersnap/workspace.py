@@ -52,3 +52,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """`df` written as parquet to the shared folder and read back.
+
+    This cuts the lineage like a checkpoint, runs the plan once, and gives the
+    next plan the table's true size, so that small sides are broadcast and
+    skewed partitions of large ones can be split.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
