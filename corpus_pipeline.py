@@ -32,17 +32,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of those with equal texts. Of rows that repeat a doc_id and its text, one stays."""
-    found = stored(exact_duplicates(docs), "distinct-texts")
-    digest = F.col("text_sha256")
-    dropped = found.where("not kept").select("doc_id", digest).distinct()
-    kept = found.where("kept").select("doc_id", digest)
-    marked = docs.withColumn("text_sha256", text_digest(F.col("text")))
-    same = (marked["doc_id"].eqNullSafe(dropped["doc_id"])) & (marked["text_sha256"] == dropped["text_sha256"])
-    left = marked.join(stored(dropped.join(kept, ["doc_id", "text_sha256"], "left_anti"), "distinct-texts").alias("dropped"), same, "left_anti")
-    repeated = stored(dropped.join(kept, ["doc_id", "text_sha256"], "left_semi"), "distinct-texts")
-    once = left.join(repeated, ["doc_id", "text_sha256"], "left_anti")
-    again = left.join(repeated, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"])
-    return once.select(docs.columns).unionByName(again.select(docs.columns))
+    rows = exact_duplicates(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_sha256").alias("found_text"))
+    repeated = stored(rows.agg(F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "distinct-texts")
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_digest(F.col("text")) == F.col("found_text"))
+    marked = docs.join(repeated, same, "left")
+    twice = marked.where("stays").dropDuplicates(["found_id", "found_text"])
+    return marked.where("stays is null").select(docs.columns).unionByName(twice.select(docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
