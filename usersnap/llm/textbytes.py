@@ -101,11 +101,12 @@ def _pieces(data: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int]]
     yield start, end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, breaks: np.ndarray | None = None) -> Words:
     """Find and hash the words of rows that lie end to end in `data`.
 
-    `lower` hashes A-Z as a-z. Equal words have equal hashes; the positions
-    count bytes from the start of `data`.
+    `lower` hashes A-Z as a-z. `breaks` marks bytes of `data` that start a word
+    whatever comes before. Equal words have equal hashes; the positions count
+    bytes from the start of `data`.
     """
     ranges = [(int(offsets[0]), int(offsets[-1]))]
     if ranges[0][1] - ranges[0][0] > BLOCK:
@@ -122,6 +123,8 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
         edges = offsets[(offsets > a) & (offsets < b)] - a
+        if breaks is not None:
+            edges = np.concatenate([edges, np.flatnonzero(breaks[a + 1 : b]) + 1])
         first[edges] |= inside[edges]
         last[edges - 1] |= inside[edges - 1]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
