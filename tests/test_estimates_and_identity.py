@@ -71,7 +71,8 @@ def test_sampled_country_shares_close_to_exact(spark, data_root):
     china = {r["country"]: r["approx_share"] for r in got}.get("China")
     want = exact[exact["country"].str.strip().str.lower() == "china"]["share"].sum()
     assert china is not None and want > 0
-    assert china <= want + 0.015
+    unspaced = exact[exact["country"].str.lower() == "china"]["share"].sum()
+    assert unspaced - 0.015 <= china <= want + 0.015
 
 
 def _union_find_groups(pairs, ids):
@@ -117,6 +118,41 @@ def test_linked_identity_groups_match_union_find(spark, data_root, scale):
     assert got == want
 
 
+def test_connected_components_of_a_long_chain(spark):
+    from usersnap.operators.graph import connected_components
+
+    nodes = spark.range(300).withColumnRenamed("id", "node")
+    edges = nodes.where("node > 0 AND node != 200").selectExpr("node AS u", "node - 1 AS v")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {n: 0 if n < 200 else 200 for n in range(300)}
+
+
+def test_rows_of_a_hot_key_are_split(spark):
+    from usersnap.workspace import stored
+
+    # Thresholds are lowered so that a small table shows what large ones do.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 3 = 0, id, 7) AS key", "id AS v")
+        centres = stored(rows.groupBy("key").min("v"))
+        joined = rows.join(centres, "key")
+        joined._jdf.queryExecution().toRdd().count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_connected_components_on_a_chain(spark):
     from usersnap.operators.graph import connected_components
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from usersnap.plans.daily import SnapshotRejected, ensure_target, extract_job, insight_job
-from usersnap.plans.stores import load_upsert_target, upsert_by_id, write_history_days
+from usersnap.plans.stores import load_upsert_target, read_upsert_target, upsert_by_id, write_history_days
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import ensure_table, table_columns
 from usersnap.sources.jdbc import date_split_predicates, overwrite_jdbc_table, read_jdbc_table
@@ -79,13 +79,17 @@ def test_parse_landed_texts_classifies_files_and_keeps_positions(spark, scratch)
         "cut.json": _array([_user(1)])[:-3],
         "page.json": "<?xml version='1.0'?><error/>",
         "badline.json": json.dumps(_user(9)) + "\nnot json\n",
+        "two.json": _array([_user(1)]) + _array([_user(2)]),
+        "tail.json": _array([_user(1)]) + " and more",
+        "error.json": '{"error": "bad gateway"}',
     }
     paths = [_write(scratch, n, t) for n, t in files.items()]
     parsed = parse_landed_texts(read_landed_texts(spark, paths, scratch))
     status = {r["file_name"]: r["status"] for r in parsed.collect()}
     # Spark's file scans skip zero-byte files, so empty.json yields no row at all.
     assert status == {"ok.json": "accepted", "lines.json": "accepted", "brackets.json": "empty",
-                      "cut.json": "malformed", "page.json": "malformed", "badline.json": "malformed"}
+                      "cut.json": "malformed", "page.json": "malformed", "badline.json": "malformed",
+                      "two.json": "malformed", "tail.json": "malformed", "error.json": "malformed"}
     records = parsed.where("status = 'accepted'").select("file_name", F.inline("records"))
     assert _rows(records, ["file_name", "row_in_file", "id"]) == [
         ("lines.json", 0, "7"), ("lines.json", 1, "8"), ("ok.json", 0, "5"), ("ok.json", 1, "6")]
@@ -136,6 +140,24 @@ def test_extract_job_refuses_bad_snapshot_and_keeps_target(spark, scratch, bad):
     assert _rows(spark.table(table), ["id"]) == [("1",), ("2",)]
 
 
+@pytest.mark.parametrize("shard", ["", "[]", None])
+def test_extract_job_needs_every_shard_of_a_snapshot(spark, scratch, shard):
+    root = os.path.join(scratch, "in")
+    table = _target(spark, scratch)
+    extract_job(spark, root, _landing(spark, root, [("2026-10-01", [_user(1), _user(2)])]), table)
+    landed = _landing(spark, root, [("2026-10-02", [_user(3)])])
+    other = "landing/users/2026-10-02/users-000-001.json"
+    if shard is not None:
+        _write(root, other, shard)
+    both = landed.unionByName(landed.withColumn("file_name", F.lit(other)).withColumn("landing_id", F.lit(99).cast("long")))
+    with pytest.raises(SnapshotRejected, match="users-000-001"):
+        extract_job(spark, root, both, table)
+    spark.catalog.refreshTable(table)
+    assert _rows(spark.table(table), ["id"]) == [("1",), ("2",)]
+    quarantine = spark.createDataFrame([(99,)], "landing_id long")
+    assert _rows(extract_job(spark, root, both, table, quarantine=quarantine), ["id"]) == [("3",)]
+
+
 def test_ensure_table_leaves_existing_table_alone(spark, scratch):
     table = f"t_{uuid.uuid4().hex[:8]}"
     location = os.path.join(scratch, "t")
@@ -179,9 +201,11 @@ def test_upsert_updates_inserts_and_keeps_the_rest(spark, scratch):
          ("D", None, "ins", None, None, "4", None, None, "valid", 1, 1, 7),
          ("E", None, "skip", None, None, None, None, None, "valid", 1, 2, 7)],
         schema + ", landed_at long, row_in_file int, landing_id long")
-    for _ in range(2):
-        upsert_by_id(spark, snapshot, path)
-    got = sorted(((r["id"] or "", r["email"]) for r in spark.read.parquet(path).collect()))
+    assert [upsert_by_id(spark, snapshot, path) for _ in range(2)] == [2, 0]
+    again = spark.createDataFrame([("D", None, "other", None, None, "4", None, None, "valid", 1, 0, 9)], snapshot.schema)
+    assert upsert_by_id(spark, again, path) == 1
+    assert upsert_by_id(spark, snapshot.where("id = '4'"), path) == 1
+    got = sorted(((r["id"] or "", r["email"]) for r in read_upsert_target(spark, path).collect()))
     assert got == [("", "nullid"), ("1", "newer"), ("2", "keep"), ("2", "keep"), ("4", "ins")]
 
 

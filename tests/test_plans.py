@@ -32,6 +32,14 @@ def test_job_scans_records_once_and_stays_in_the_jvm(spark, tables_dir, name):
     assert len(re.findall(r"FileScan parquet [^\n]*user_records", plan)) == 1
 
 
+def test_latest_snapshot_scans_records_once(spark, tables_dir):
+    from usersnap.operators.landings import latest_snapshot
+    from usersnap.sources.tables import landed_files, user_records
+
+    plan = _plan(latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir)))
+    assert len(re.findall(r"FileScan parquet [^\n]*user_records", plan)) == 1
+
+
 def test_record_scans_read_only_needed_columns(spark, tables_dir):
     plan = _plan(job("country_frequency_by_day")(spark, tables_dir))
     scan = next(line for line in plan.splitlines() if re.search(r"FileScan parquet [^\n]*user_records", line))

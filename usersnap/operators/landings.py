@@ -30,6 +30,11 @@ def effective_landings(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def loadable_landings(landed_files: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Landings that are not in the quarantine (an anti-join on landing_id)."""
+    return landed_files.join(quarantine.select("landing_id"), "landing_id", "left_anti")
+
+
 def records_of(user_records: DataFrame, landings: DataFrame) -> DataFrame:
     """Attach snapshot_day, file_name and landed_at to the records of `landings`.
 
@@ -46,7 +51,7 @@ def effective_records(user_records: DataFrame, landed_files: DataFrame) -> DataF
 
 
 def latest_snapshot(user_records: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Records of the effective landings of the greatest snapshot_day having any."""
-    records = effective_records(user_records, landed_files)
-    last_day = records.agg(F.max("snapshot_day").alias("snapshot_day"))
-    return records.join(F.broadcast(last_day), "snapshot_day", "left_semi")
+    """Records of the effective landings of the greatest snapshot_day; the day comes from the landings alone."""
+    landings = effective_landings(landed_files)
+    last_day = landings.agg(F.max("snapshot_day").alias("snapshot_day"))
+    return records_of(user_records, landings.join(F.broadcast(last_day), "snapshot_day", "left_semi"))

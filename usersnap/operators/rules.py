@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usersnap.functions import integer_id
+from usersnap.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,9 @@ def with_reasons(table: DataFrame, rules: DataFrame, skip_lengths=()) -> DataFra
     """Append `reasons` (sorted, distinct rule labels; empty when none) and `accepted`.
 
     Labels: key_null, key_not_int, key_duplicate and too_long:<column>.
-    Duplicated key values are found by one aggregate and joined back on the
-    integer value; adaptive execution splits a skewed key if one dominates.
+    Duplicated key values are found by one aggregate, stored, and joined back on
+    the integer value: usually few enough to be broadcast, else adaptive
+    execution splits the rows of a dominant or missing key.
     """
     spec = read_rules(rules, table, skip_lengths)
     labels: list[Column] = []
@@ -96,7 +98,7 @@ def with_reasons(table: DataFrame, rules: DataFrame, skip_lengths=()) -> DataFra
     if spec.key is not None:
         key = F.col(spec.key)
         labelled = labelled.withColumn("_key_int", integer_id(key)).join(
-            duplicated_key_values(table, spec.key), "_key_int", "left"
+            stored(duplicated_key_values(table, spec.key), "duplicated-keys"), "_key_int", "left"
         )
         labels.append(F.when(key.isNull(), F.lit("key_null")))
         labels.append(F.when(key.isNotNull() & F.col("_key_int").isNull(), F.lit("key_not_int")))

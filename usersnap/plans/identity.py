@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from usersnap import functions as UF
 from usersnap.operators.graph import connected_components
-from usersnap.workspace import checkpointed
 from usersnap.sources.tables import user_records
+from usersnap.workspace import stored
 
 
 def linked_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +21,12 @@ def linked_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = user_records(spark, tables_dir).where(F.col("id").isNotNull())
     nodes = rows.select(F.col("id").alias("node")).distinct()
-    pairs = rows.select(UF.email_key("email").alias("email_key"), "id").where(F.col("email_key").isNotNull()).distinct()
-    centres = pairs.groupBy("email_key").agg(F.min("id").alias("centre"))
+    pairs = stored(rows.select(UF.email_key("email").alias("email_key"), "id").where(F.col("email_key").isNotNull()).distinct(), "identity")
+    # Both aggregates are stored before they are joined: Spark splits a hot key only if no side is an aggregate.
+    centres = stored(pairs.groupBy("email_key").agg(F.min("id").alias("centre")), "identity")
     edges = pairs.join(centres, "email_key").select(F.col("id").alias("u"), F.col("centre").alias("v"))
-    labels = checkpointed(connected_components(nodes, edges))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    labels = stored(connected_components(nodes, edges), "identity")
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")), "identity")
     return labels.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size"
     )

@@ -15,14 +15,10 @@ from usersnap.operators.rules import with_reasons
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import declared_columns, ensure_table, table_columns
 from usersnap.sources.tables import column_rules, landed_files, stored_users, user_records
-from usersnap.workspace import checkpointed, fresh_folder
+from usersnap.workspace import fresh_folder, stored
 
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
 
-# Buckets of the id hash that the upsert target is partitioned by; an upsert
-# rewrites only the buckets its ids fall in.
-ID_BUCKETS = 64
-
 
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
@@ -76,49 +72,49 @@ def cleaned_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every snapshot day into a day-partitioned history, then reload the newest day again."""
     path = fresh_folder(spark, "snapshot_history")
-    rows = cleaned_history_rows(spark, tables_dir)
-    write_history_days(rows, path)
-    newest = rows.agg(F.max("snapshot_day").alias("snapshot_day"))
-    write_history_days(rows.join(F.broadcast(newest), "snapshot_day", "left_semi"), path)
+    write_history_days(cleaned_history_rows(spark, tables_dir), path)
+    write_history_days(clean_users(L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir))), path)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
-def _bucket(id_col) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(ID_BUCKETS)).cast("int")
+def load_upsert_target(table: DataFrame, path: str) -> None:
+    """Store `table` as the first version of the upsert target at `path`."""
+    table.select(*CLEAN_FIELDS).write.parquet(f"{path}/version=0")
 
 
-def load_upsert_target(stored: DataFrame, path: str) -> None:
-    """Store `stored` as the upsert target, partitioned by id-hash bucket."""
-    stored.select(*CLEAN_FIELDS).withColumn("id_bucket", _bucket(F.col("id"))).write.partitionBy("id_bucket").parquet(path)
+def read_upsert_target(spark: SparkSession, path: str) -> DataFrame:
+    """The target's rows as they stand: of each id those of its newest version, and all rows without id."""
+    rows = spark.read.parquet(path)
+    newest = rows.where("version > 0").groupBy("id").agg(F.max("version").alias("newest"))
+    return rows.join(newest, "id", "left").where("newest IS NULL OR version = newest").select("version", *CLEAN_FIELDS)
 
 
-def upsert_by_id(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
+def upsert_by_id(spark: SparkSession, snapshot: DataFrame, path: str) -> int:
     """Merge `snapshot` (cleaned rows with landed_at, row_in_file, landing_id) into the target at `path`.
 
     Per id the row of the latest-landed landing, then greatest row_in_file,
-    wins. Only the id buckets the snapshot touches are rewritten (dynamic
-    partition overwrite); inside them rows of other ids, NULL ids included,
-    are kept as they are. The merged buckets are checkpointed before the
-    write, so the job never reads the files it replaces.
+    wins. Only ids whose stored row is missing, repeated or different are
+    written, as a new version next to the old ones; files already there are
+    never touched. Returns the number of rows written.
     """
-    winners = latest_per_key(
-        snapshot.where(F.col("id").isNotNull()),
-        "id",
-        order=["landed_at", "row_in_file", "landing_id"],
-        keep=CLEAN_FIELDS,
-    ).withColumn("id_bucket", _bucket(F.col("id")))
-    touched = winners.select("id_bucket").distinct()  # at most ID_BUCKETS rows
-    current = spark.read.parquet(path).join(F.broadcast(touched), "id_bucket", "left_semi")
-    kept = current.join(winners.select("id"), "id", "left_anti")
-    merged = kept.select(*CLEAN_FIELDS, "id_bucket").unionByName(winners.select(*CLEAN_FIELDS, "id_bucket"))
-    merged = checkpointed(merged)
-    (
-        merged.hint("rebalance", "id_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_bucket")
-        .parquet(path)
+    winners = stored(
+        latest_per_key(
+            snapshot.where(F.col("id").isNotNull()),
+            "id",
+            order=["landed_at", "row_in_file", "landing_id"],
+            keep=CLEAN_FIELDS,
+        ).select(*CLEAN_FIELDS),
+        "upsert",
     )
+    current = read_upsert_target(spark, path)
+    same = F.struct(*CLEAN_FIELDS)
+    held = stored(current.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.first(same).alias("_held")).where("id IS NOT NULL"), "upsert")
+    changed = stored(winners.join(held, "id", "left").where(~F.coalesce((F.col("_n") == 1) & F.col("_held").eqNullSafe(same), F.lit(False))).select(*CLEAN_FIELDS), "upsert")
+    written = changed.count()
+    if written:
+        version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1
+        changed.write.mode("append").parquet(f"{path}/version={version}")
+    return written
 
 
 def user_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +123,7 @@ def user_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_upsert_target(stored_users(spark, tables_dir), path)
     snapshot = clean_users(L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir)))
     upsert_by_id(spark, snapshot, path)
-    return spark.read.parquet(path).select(*CLEAN_FIELDS)
+    return read_upsert_target(spark, path).select(*CLEAN_FIELDS)
 
 
 def quarantine_snapshot(snapshot: DataFrame, rules: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Everything a job writes goes under the shared folder the cluster names in
-``spark.checkpoint.dir`` (read from the session). Only when that setting is
-unset, as in a bare local session, do we fall back to a folder under the
-session's warehouse directory and register it as the checkpoint folder.
+``spark.checkpoint.dir`` (read from the session). In a local session without that
+setting we fall back to a folder under the session's warehouse directory and
+register it as the checkpoint folder; on a cluster it is an error.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(base)
