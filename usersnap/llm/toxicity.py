@@ -28,8 +28,8 @@ from usersnap.llm.textbytes import LOWER, buffers, row_blocks, words
 GAP = 0.6
 #: Steps from a subsequence's first letter to the other three.
 STEPS = [(a, b, c) for c in range(3, 6) for b in range(2, c) for a in range(1, b)]
-#: Labelled texts of each class that the machine is trained on.
-SAMPLE = 2500
+#: Labelled texts that the machine is trained on: toxic and clean ones.
+SAMPLE = (1500, 3000)
 LANDMARKS = 300
 #: How fast a score rises with a text's largest word value.
 SLOPE = 3.0
@@ -112,6 +112,11 @@ def _vectors(listed: list[bytes], columns: np.ndarray) -> np.ndarray:
     return out / _norms(text)[:, None].astype(np.float32)
 
 
+def _kernel(listed: list[bytes], columns: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The kernel of words with the landmarks, a few hundred words at a time to save memory."""
+    return np.concatenate([_vectors(listed[at : at + 300], columns) @ basis.T for at in range(0, len(listed), 300)])
+
+
 def _machine(features: np.ndarray, wanted: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by Newton steps."""
     x = np.hstack([features, np.ones((len(features), 1))])
@@ -166,8 +171,7 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     sides = [[t.encode() for t in side if t] for side in (toxic, clean)]
     if not all(sides):
         return ToxicityModel(np.zeros(1 << _CODE_BITS), 0.0, -20.0)
-    held = [[{w for w in map(_clean_word, _WORD.findall(t)) if len(w) > 2} for t in side] for side in sides]
-    bad, good = (Counter(w for text in side for w in text) for side in held)
+    bad, good = (Counter(w for text in side for w in {_clean_word(w) for w in _WORD.findall(text)} if len(w) > 2) for side in sides)
     odds = {w: np.log((n + 0.1) / len(sides[0])) - np.log((good[w] + 0.1) / len(sides[1])) for w, n in bad.items() if n >= max(4, 0.008 * len(sides[0]))}
     telling = sorted((w for w in odds if odds[w] > 2.5), key=lambda w: (-odds[w] * np.log1p(bad[w]), w))[:LANDMARKS]
     if not telling:
@@ -187,8 +191,9 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     for _ in range(6):
         examples = positive + negative
         wanted = np.repeat([1.0, -1.0], [len(positive), len(negative)])
-        importance = np.where(wanted > 0, 4.0, 1.0)
-        features = (_vectors(examples, columns) @ basis.T) @ nystroem
+        # Insults that many toxic texts have weigh more.
+        importance = np.concatenate([[4 + 200 * bad[w] / len(sides[0]) for w in positive], np.ones(len(negative))])
+        features = _kernel(examples, columns, basis) @ nystroem
         learned = _machine(features, wanted, importance)
         weights = np.zeros(1 << _CODE_BITS)
         weights[columns] = basis.T @ (nystroem @ learned[:-1])
@@ -210,11 +215,11 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from the columns doc_id, text and toxic (0 or 1).
 
-    Takes `SAMPLE` texts of each class, those first in the order of a hash of
+    Takes `SAMPLE` texts of the two classes, those first in the order of a hash of
     doc_id; rows without text or label are left out.
     """
     rows = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    sides = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text").toPandas()["text"].tolist() for side in (1, 0)]
+    sides = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).select("text").toPandas()["text"].tolist() for side, size in zip((1, 0), SAMPLE, strict=True)]
     return train(*sides)
 
 
