@@ -161,3 +161,42 @@ def test_connected_components_on_a_chain(spark):
     nodes = spark.createDataFrame([(n,) for n in "abcdez"], "node string")
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "z": "z"}
+
+
+def test_person_master_equals_all_pairs_compared(spark, data_root):
+    from usersnap.operators.landings import effective_records
+    from usersnap.plans.identity import person_master
+    from usersnap.schema import RAW_FIELDS
+    from usersnap.sources.tables import landed_files, user_records
+
+    folder = os.path.join(data_root, "odd")
+    rows = effective_records(user_records(spark, folder), landed_files(spark, folder)).collect()
+
+    def mark(*parts):
+        clean = tuple((p or "").strip(" ").lower() for p in parts)
+        return clean if all(clean) else None
+
+    marks = [(mark(r.id), mark(r.email), mark(r.first_name, r.last_name)) for r in rows]
+    group = list(range(len(rows)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    seen = {}
+    for i, m in enumerate(marks):
+        for a, b in ((0, 1), (0, 2), (1, 2)):
+            if m[a] and m[b]:
+                group[root(i)] = root(seen.setdefault((a, b, m[a], m[b]), i))
+    people = {}
+    for i in range(len(rows)):
+        people.setdefault(root(i), []).append(i)
+    want = []
+    for members in people.values():
+        new = max((rows[i] for i in members), key=lambda r: (r.snapshot_day, r.landed_at, r.landing_id, r.row_in_file))
+        days = [rows[i].snapshot_day for i in members]
+        counts = [len({marks[i][k] for i in members} - {None}) for k in (0, 1)]
+        want.append((new.landing_id, new.row_in_file, *[new[c] for c in RAW_FIELDS], min(days), max(days), len(members), *counts))
+    assert sorted(map(tuple, person_master(spark, folder).collect()), key=str) == sorted(want, key=str)
+    assert len(want) < len(rows)

@@ -13,11 +13,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from usersnap.plans.daily import SnapshotRejected, ensure_target, extract_job, insight_job
-from usersnap.plans.stores import load_upsert_target, read_upsert_target, upsert_by_id, write_history_days
+from usersnap.plans.daily import SnapshotRejected, database_daily_run, extract_job, insight_job
+from usersnap.plans.stores import load_upsert_target, purge_departed, read_upsert_target, upsert_by_id, write_history_days
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import ensure_table, table_columns
-from usersnap.sources.jdbc import date_split_predicates, overwrite_jdbc_table, read_jdbc_table
+from usersnap.sources.jdbc import date_split_predicates, length_split_predicates, overwrite_jdbc_table, read_jdbc_table
 from usersnap.sources.landing import ARRAY, LINES, parse_landed_texts, read_landed_texts, read_user_json
 
 DECLARED = ["country", "date", "email", "first_name", "gender", "id", "ip_address", "last_name", "ip_validity"]
@@ -109,7 +109,7 @@ def _landing(spark, root, days):
 
 def _target(spark, scratch):
     table = f"target_{uuid.uuid4().hex[:8]}"
-    ensure_target(spark, table, DECLARED, os.path.join(scratch, "target"))
+    ensure_table(spark, table, DECLARED, os.path.join(scratch, "target"))
     return table
 
 
@@ -117,11 +117,11 @@ def test_extract_job_replaces_target_and_reruns_identically(spark, scratch):
     root = os.path.join(scratch, "in")
     catalogue = _landing(spark, root, [("2026-10-01", [_user(1)]), ("2026-10-02", [_user(2, "uNITED sTATES", "31/04/2021"), _user(3)])])
     table = _target(spark, scratch)
-    first = _rows(extract_job(spark, root, catalogue, table), ["row_in_file", "id", "country", "date", "ip_validity"])
-    assert first == [(0, "2", "United States", None, "valid"), (1, "3", "China", dt.date(2020, 2, 1), "valid")]
-    again = _rows(extract_job(spark, root, catalogue, table), ["row_in_file", "id", "country", "date", "ip_validity"])
+    first = _rows(extract_job(spark, root, catalogue, table), ["id", "country", "date", "ip_validity"])
+    assert first == [("2", "United States", None, "valid"), ("3", "China", dt.date(2020, 2, 1), "valid")]
+    again = _rows(extract_job(spark, root, catalogue, table), ["id", "country", "date", "ip_validity"])
     assert again == first
-    assert spark.table(table).columns[:9] == DECLARED
+    assert spark.table(table).columns == DECLARED
     report = {(r["section"], r["extreme"]): (r["label"], r["value"]) for r in insight_job(spark, table).collect()}
     assert report[("users", None)] == (None, 2)
     assert report[("country", "top")] == ("China", 1)
@@ -284,3 +284,33 @@ def test_extract_job_replaces_with_an_empty_snapshot_only_when_allowed(spark, sc
     empty_root = os.path.join(scratch, "in2")
     empty = _landing(spark, empty_root, [("2026-10-02", "[]")])
     assert extract_job(spark, empty_root, empty, table, allow_empty=True).count() == 0
+
+
+def test_database_run_replaces_the_table_and_keeps_it_when_a_snapshot_is_refused(spark, scratch):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    root = os.path.join(scratch, "in")
+    # No date at all: the rows must still be spread over the connections.
+    users = [_user(i, day=None) for i in range(1, 13)]
+    for _ in range(2):
+        report = database_daily_run(spark, root, _landing(spark, root, [("2026-10-01", users)]), url, "people", props, connections=3)
+        assert report.where("section = 'users'").first()["value"] == 12
+    with pytest.raises(SnapshotRejected):
+        database_daily_run(spark, root, _landing(spark, root, [("2026-10-02", "[]")]), url, "people", props)
+    back = read_jdbc_table(spark, url, "people", props, predicates=length_split_predicates(['"email"', '"last_name"'], 3))
+    assert back.columns == DECLARED and back.count() == 12
+    assert back.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_purge_removes_departed_users_from_the_stored_history(spark, scratch):
+    path = os.path.join(scratch, "history")
+    # (day, id): user 1 stays, 2 left on the second day, 3 is seen on the first day only; a row without id goes by its day.
+    rows = [("2026-10-01", "1"), ("2026-10-01", "3"), ("2026-10-02", "2"), ("2026-10-02", None), ("2026-10-05", "1"), ("2026-10-15", None), ("2026-10-15", "1")]
+    days = spark.createDataFrame(rows, "day string, id string").select(
+        F.to_date("day").alias("snapshot_day"), F.lit("f").alias("file_name"), F.lit(0).alias("row_in_file"),
+        *[F.col("id") if c == "id" else F.lit(None).cast("date" if c == "date" else "string").alias(c) for c in CLEAN_FIELDS])
+    write_history_days(days, path)
+    assert purge_departed(spark, path, days=10) == 3
+    left = [(str(r.snapshot_day), r.id) for r in spark.read.parquet(path).collect()]
+    assert sorted(left, key=str) == [("2026-10-01", "1"), ("2026-10-05", "1"), ("2026-10-15", "1"), ("2026-10-15", None)]
+    assert purge_departed(spark, path, days=10) == 0

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usersnap.operators.joins import bounded_broadcast
-
 
 def _combine(tagged: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     # tagged: keys, payload and a boolean `_left` (True: left side, False: right side).
@@ -59,7 +57,7 @@ def day_over_day(rows: DataFrame, days: DataFrame, key: str, payload: Sequence[s
     Each row counts for its own day and, tagged as "previous", for the next
     snapshot day (`explode` of the two), so one scan feeds both sides.
     """
-    pairs = bounded_broadcast(day_pairs(days))
+    pairs = F.broadcast(day_pairs(days))
     both = F.array(
         F.struct(F.col("snapshot_day").alias("day"), F.lit(False).alias("_left")),
         F.struct(F.col("next_day").alias("day"), F.lit(True).alias("_left")),
@@ -102,7 +100,7 @@ def versions(states: DataFrame, days: DataFrame, key: str, state: Sequence[str])
         .withColumn("day_index", F.row_number().over(Window.orderBy("snapshot_day")))
         .withColumn("is_last", F.col("snapshot_day") == F.max("snapshot_day").over(Window.partitionBy()))
     )
-    indexed = states.join(bounded_broadcast(calendar), "snapshot_day")
+    indexed = states.join(F.broadcast(calendar), "snapshot_day")
     by_key = Window.partitionBy(key).orderBy("day_index")
     state_struct = F.struct(*[F.col(c) for c in state])
     starts = indexed.withColumn(

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usersnap.operators.joins import bounded_broadcast
-
 LANDING_COLUMNS = ["landing_id", "file_name", "snapshot_day", "landed_at"]
 
 
@@ -38,11 +36,10 @@ def loadable_landings(landed_files: DataFrame, quarantine: DataFrame) -> DataFra
 def records_of(user_records: DataFrame, landings: DataFrame) -> DataFrame:
     """Attach snapshot_day, file_name and landed_at to the records of `landings`.
 
-    The landing side is one row per file; it is broadcast after its size is
-    checked, so the records are never shuffled for this join.
+    The landing side is one row per file: Spark broadcasts it by its size, so
+    the records are not shuffled for this join.
     """
-    side = bounded_broadcast(landings.select(*LANDING_COLUMNS))
-    return user_records.join(side, "landing_id", "inner")
+    return user_records.join(landings.select(*LANDING_COLUMNS), "landing_id", "inner")
 
 
 def effective_records(user_records: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from usersnap import functions as UF
 from usersnap.operators import landings as L
 from usersnap.operators.changes import compare_sets, day_over_day, versions
 from usersnap.operators.clean import clean_users
-from usersnap.operators.joins import bounded_broadcast
 from usersnap.schema import CLEAN_FIELDS, PAYLOAD_FIELDS
 from usersnap.sources.tables import landed_files, stored_users, user_records
 
@@ -50,7 +49,7 @@ def daily_user_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = ["users", "new_users", "lost_users", "kept_users"]
     return (
-        bounded_broadcast(days)
+        F.broadcast(days)
         .join(flow, "snapshot_day", "left")
         .select("snapshot_day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
@@ -87,7 +86,7 @@ def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_present")[F.col("cohort_day")].alias("cohort_users"),
         F.explode(F.sequence("cohort_day", F.lit(last_day))).alias("snapshot_day"),
         "_present",
-    ).join(bounded_broadcast(days), "snapshot_day")
+    ).join(F.broadcast(days), "snapshot_day")
     return grid.select(
         "cohort_day",
         "snapshot_day",

@@ -124,3 +124,48 @@ def id_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("snapshot_day", UF.id_kind("id").alias("id_kind"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"))
     )
+
+
+def complete_daily_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's full cleaned snapshot; a shard without a good file keeps its last good delivery.
+
+    A shard is a file's name without its retry suffix. Its good files of one day
+    serve every snapshot day until the shard's next day with good files.
+    """
+    records, files = user_records(spark, tables_dir), landed_files(spark, tables_dir)
+    good = L.effective_landings(files).join(records.select("landing_id").distinct(), "landing_id", "left_semi")
+    shard = F.regexp_replace(F.substring_index("file_name", "/", -1), r"-retry[0-9]+(?=\.json\z)", "")
+    deliveries = good.select("landing_id", "file_name", F.col("snapshot_day").alias("source_day"), shard.alias("shard"))
+    days = files.select("snapshot_day").distinct()
+    # One scalar: the last snapshot day closes every shard's newest delivery.
+    last_day = days.agg(F.max("snapshot_day")).first()[0]
+    in_order = Window.partitionBy("shard").orderBy("source_day")
+    until = F.coalesce(F.date_sub(F.lead("source_day").over(in_order), 1), F.lit(last_day).cast("date"))
+    served = deliveries.select("shard", "source_day").distinct().withColumn("until", until)
+    served = served.select("shard", "source_day", F.explode(F.sequence("source_day", "until")).alias("snapshot_day"))
+    served = served.join(F.broadcast(days), "snapshot_day", "left_semi")
+    used = deliveries.join(served, ["shard", "source_day"]).select("landing_id", "file_name", "source_day", "snapshot_day")
+    return clean_users(records.join(used, "landing_id")).select("snapshot_day", "source_day", "file_name", "row_in_file", *CLEAN_FIELDS)
+
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact of a day's insight report as published that night and as it stands after late and corrected files.
+
+    The published report knows the files that landed before the next day, 00:00
+    UTC. Both reports come from one scan: a file's records count for each report
+    that the file belongs to.
+    """
+    files = landed_files(spark, tables_dir)
+    in_time = F.unix_micros("landed_at") < (F.unix_date("snapshot_day") + 1).cast("bigint") * 86_400_000_000
+    published = L.effective_landings(files.where(in_time)).withColumn("edition", F.lit("published"))
+    landings = published.unionByName(L.effective_landings(files).withColumn("edition", F.lit("final")))
+    rows = user_records(spark, tables_dir).join(landings.select("landing_id", "snapshot_day", "edition"), "landing_id")
+    facts = insight_report(rows.withColumn("country", UF.normalize_country("country")), by=["snapshot_day", "edition"])
+    parts = ["label", "position", "value"]
+    sides = [
+        F.max(F.when(F.col("edition") == edition, F.col(part))).alias(f"{edition}_{part}")
+        for edition in ("published", "final")
+        for part in parts
+    ]
+    differs = [~F.col(f"published_{part}").eqNullSafe(F.col(f"final_{part}")) for part in parts]
+    return facts.groupBy("snapshot_day", "section", "extreme").agg(*sides).withColumn("corrected", differs[0] | differs[1] | differs[2])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from usersnap.operators import landings as L
 from usersnap.operators.changes import latest_per_key
+from usersnap.functions import parse_date
 from usersnap.operators.clean import clean_users
 from usersnap.operators.report import insight_report
 from usersnap.operators.rules import with_reasons
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
-from usersnap.sources.catalog import declared_columns, ensure_table, table_columns
+from usersnap.sources.catalog import declared_columns, ensure_table, replace_rows, table_columns
 from usersnap.sources.tables import column_rules, landed_files, stored_users, user_records
 from usersnap.workspace import fresh_folder, stored
 
@@ -151,3 +152,73 @@ def bad_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir))
     base = fresh_folder(spark, "quarantine")
     return quarantine_snapshot(snapshot, column_rules(spark, tables_dir), f"{base}/accepted", f"{base}/quarantined")
+
+
+def purge_departed(spark: SparkSession, path: str, days: int = 30) -> int:
+    """Remove users last seen more than `days` days before the newest snapshot from the history at `path`.
+
+    Only older days can hold rows of departed users, and such a row stays if its
+    id is seen again within the last `days` days; rows without id go by their own
+    day. Newer days are neither rewritten nor joined. Returns the number of rows
+    removed; purging again removes none.
+    """
+    history = spark.read.parquet(path)
+    newest = history.agg(F.max("snapshot_day")).first()[0]
+    if newest is None:
+        return 0
+    first_kept = F.date_sub(F.lit(newest), days)
+    old = history.where(F.col("snapshot_day") < first_kept)
+    present = stored(history.where(F.col("snapshot_day") >= first_kept).select("id").distinct(), "present-ids")
+    staying = stored(old.join(present, "id", "left_semi").select(*HISTORY_COLUMNS), "staying-rows")
+    before = {r["snapshot_day"]: r["count"] for r in old.groupBy("snapshot_day").count().collect()}  # one row per day
+    after = {r["snapshot_day"]: r["count"] for r in staying.groupBy("snapshot_day").count().collect()}
+    shrunk = [day for day, rows in before.items() if 0 < after.get(day, 0) < rows]
+    if shrunk:
+        write_history_days(staying.where(F.col("snapshot_day").isin(shrunk)), path)
+    for day in before.keys() - after.keys():
+        # A day without any row left is not part of a dynamic overwrite: its partition is replaced by an empty one.
+        staying.where("false").drop("snapshot_day").write.mode("overwrite").parquet(f"{path}/snapshot_day={day}")
+    return sum(before.values()) - sum(after.values())
+
+
+def departed_user_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot history after users who left the feed over 30 days ago were removed from it."""
+    path = fresh_folder(spark, "snapshot_history")
+    write_history_days(cleaned_history_rows(spark, tables_dir), path)
+    purge_departed(spark, path)
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+
+
+def repaired_dates(users: DataFrame, records: DataFrame) -> DataFrame:
+    """`users` with true dates in place of those an older job moved to January, and a `status`.
+
+    That job kept year and day of month. A January date is `repaired` if the
+    records with the same id send exactly one date of that year and day of month,
+    `ambiguous` if several, `unmatched` if none; other rows are `kept`.
+    """
+    parts = [F.year("sent").alias("_year"), F.dayofmonth("sent").alias("_day")]
+    sent = records.select(F.col("id").alias("_id"), parse_date("date").alias("sent")).where("_id is not null and sent is not null")
+    candidates = stored(
+        sent.distinct().groupBy("_id", *parts).agg(F.count(F.lit(1)).alias("_dates"), F.min("sent").alias("_sent")), "sent-dates"
+    )
+    moved = F.month("date") == 1
+    same = moved & (F.col("id") == F.col("_id")) & (F.year("date") == F.col("_year")) & (F.dayofmonth("date") == F.col("_day"))
+    status = (
+        F.when(~F.coalesce(moved, F.lit(False)), "kept")
+        .when(F.col("_dates") == 1, "repaired")
+        .when(F.col("_dates") > 1, "ambiguous")
+        .otherwise("unmatched")
+    )
+    labelled = users.join(candidates, same, "left").withColumn("status", status)
+    date = F.when(F.col("status") == "repaired", F.col("_sent")).otherwise(F.col("date"))
+    return labelled.withColumn("date", date).select(*users.columns, "status")
+
+
+def stored_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the dates of the stored table and replace its rows; returns them with what happened to each."""
+    table = _table_name("users_target")
+    ensure_table(spark, table, declared_columns(column_rules(spark, tables_dir)), fresh_folder(spark, "users_target"))
+    replace_rows(stored_users(spark, tables_dir), table)
+    repaired = stored(repaired_dates(spark.table(table).select(*CLEAN_FIELDS), user_records(spark, tables_dir)), "repaired-dates")
+    replace_rows(repaired, table)
+    return repaired
