@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 
 from usersnap.llm.textbytes import LOWER, SPACE, buffers, row_blocks, words
 
+#: Bytes of text encoded at a time: the tokenizer holds over 100 bytes for each id of a text.
+BLOCK = 1 << 18
 #: Words kept at a time.
 KNOWN_WORDS = 600_000
 
@@ -51,12 +53,13 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Hashes of the known words in ascending order, and where each one's ids are. A dict takes ten times the memory.
+        self._known = np.zeros(0, np.uint64)
         self._ids = np.zeros(0, np.uint32)
         self._first = np.zeros(0, np.int64)
         self._count = np.zeros(0, np.int64)
 
-    def _learn(self, hashes: list[int], texts: list[bytes], lettered: np.ndarray) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[bytes], lettered: np.ndarray) -> None:
         plain, others = np.flatnonzero(lettered).tolist(), np.flatnonzero(~lettered).tolist()
         # Runs of letters are encoded as one text: each ends with its only id that ends a word.
         joined = b" ".join(texts[k] for k in plain).decode()
@@ -65,28 +68,32 @@ class WordTokens:
         encoded = self._tokenizer.encode_batch([texts[k].decode("utf-8", "replace") for k in others], add_special_tokens=False)
         counts = np.concatenate([np.diff(last, prepend=0), [len(e.ids) for e in encoded]]).astype(np.int64)
         first = len(self._ids) + np.cumsum(counts) - counts
-        self._known.update(zip((hashes[k] for k in plain + others), range(len(self._first), len(self._first) + len(hashes)), strict=True))
+        ascending = np.argsort(plain + others)
+        at = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, at, hashes)
+        self._first, self._count = np.insert(self._first, at, first[ascending]), np.insert(self._count, at, counts[ascending])
         self._ids = np.concatenate([self._ids, ids, np.array([x for e in encoded for x in e.ids], np.uint32)])
-        self._first, self._count = np.concatenate([self._first, first]), np.concatenate([self._count, counts])
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; NULL has none."""
         data, offsets = buffers(column)
-        for a, b in row_blocks(offsets):
+        for a, b in row_blocks(offsets, BLOCK):
             part, breaks = _units(data[offsets[a] : offsets[b]])
             found = words(part, offsets[a : b + 1] - offsets[a], lower=False, breaks=breaks)
             distinct, example, which = np.unique(found.hash, return_index=True, return_inverse=True)
-            hashes = distinct.tolist()
             if len(self._known) > KNOWN_WORDS:
                 self._forget()
-            new = [k for k, h in enumerate(hashes) if h not in self._known]
-            if new:
+            at = np.searchsorted(self._known, distinct)
+            seen = at < len(self._known)
+            seen[seen] = self._known[at[seen]] == distinct[seen]
+            new = np.flatnonzero(~seen)
+            if len(new):
                 starts, ends = found.start[example[new]], found.end[example[new]]
                 odd = np.concatenate([[0], np.cumsum(~_LETTER[part] | _WHOLE[part])])
                 raw = part.tobytes()
                 texts = [raw[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-                self._learn([hashes[k] for k in new], texts, odd[starts] == odd[ends])
-            entry = np.fromiter((self._known[h] for h in hashes), np.int64, len(hashes))[which]
+                self._learn(distinct[new], texts, odd[starts] == odd[ends])
+            entry = np.searchsorted(self._known, distinct)[which]
             counts = self._count[entry]
             ends = np.concatenate([[0], np.cumsum(counts)])
             ids = self._ids[np.repeat(self._first[entry] - ends[:-1], counts) + np.arange(ends[-1])]
