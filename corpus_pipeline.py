@@ -32,12 +32,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of those with equal texts. Of rows that repeat a doc_id and its text, one stays."""
-    rows = exact_duplicates(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_sha256").alias("found_text"))
-    repeated = stored(rows.agg(F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "distinct-texts")
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_digest(F.col("text")) == F.col("found_text"))
-    marked = docs.join(repeated, same, "left")
-    twice = marked.where("stays").dropDuplicates(["found_id", "found_text"])
-    return marked.where("stays is null").select(docs.columns).unionByName(twice.select(docs.columns))
+    found = stored(exact_duplicates(docs).select(F.col("doc_id").alias("found_id"), "text_sha256", "kept"), "distinct-texts")
+    by_id = found.groupBy("found_id").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+    changed = stored(by_id.where("not stays or n > 1"), "distinct-texts")
+    same_id = F.col("doc_id").eqNullSafe(F.col("found_id"))
+    alone = docs.join(changed.select("found_id"), same_id, "left_anti")
+    shared = changed.where("stays").select(F.col("found_id").alias("doc_id"))
+    if shared.isEmpty():
+        return alone
+    # Rows that share their doc_id are told apart by their texts.
+    texts = stored(found.where("kept").join(shared, same_id, "left_semi").select("found_id", "text_sha256"), "distinct-texts")
+    kept = docs.join(texts, same_id & (text_digest(F.col("text")) == F.col("text_sha256"))).dropDuplicates(["found_id", "text_sha256"])
+    return alone.unionByName(kept.select(docs.columns))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
