@@ -176,6 +176,17 @@ def test_repeated_passages_wherever_they_stand(spark):
     assert all(r.keep_id == 0 and r.removed == (r.doc_id != 0) for r in got)
 
 
+def test_repeated_passages_with_a_changed_word(spark):
+    rows = []
+    for k in range(20):
+        passage = prose(300 + k, 60).split()
+        changed = [*passage[:30], "changed", *passage[31:]]
+        rows += [(2 * k, f"{prose(400 + k, 40)} {' '.join(passage)}"), (2 * k + 1, f"{' '.join(changed)} {prose(500 + k, 40)}")]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(40))
+    assert all(r.keep_id == r.doc_id - r.doc_id % 2 for r in got)
+
+
 @pytest.mark.skipif(not TOKENIZER.is_file(), reason="needs the tokenizer's definition")
 def test_packing_is_a_round_trip(spark, odd):
     rows = odd.where("doc_id is not null").dropDuplicates(["doc_id"])
