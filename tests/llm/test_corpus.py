@@ -147,6 +147,25 @@ def test_secrets_leave_long_words_alone(spark):
     assert len(got) == 80
 
 
+def test_secrets_that_stand_close_together(spark):
+    # The keys are made up for the test.
+    draw = random.Random(8)
+    keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(6)]
+    long_name = "SERVICE_ACCOUNT_SECRET_TOKEN"
+    rows = [(1, f"A={keys[0]}\nB={keys[1]}\n"), (2, f'{keys[2]} ONE_TOKEN = "{keys[3]}"\nTWO_TOKEN = "{keys[4]}"'), (3, f"{long_name}={keys[5]}"), (4, "x: abcdefghijklmnopq1==")]
+    got = {(r.doc_id, r.number): (r.before.strip(), r.value) for r in secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        (1, 0): ("A=", keys[0]),
+        (1, 1): ("B=", keys[1]),
+        (2, 0): ("", keys[2]),
+        (2, 1): ('ONE_TOKEN = "', keys[3]),
+        (2, 2): ('TWO_TOKEN = "', keys[4]),
+        (3, 0): ("", long_name),
+        (3, 1): (f"{long_name}=", keys[5]),
+        (4, 0): ("x:", "abcdefghijklmnopq1=="),
+    }
+
+
 def test_main_text_of_a_page():
     article = ["A heading", "The first paragraph of the article, which goes on for a while & ends here.", "The second one says a little more about the matter at hand."]
     page = f"""<html><head><title>No</title><script>var x = "<p>no</p>";</script></head><body>

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from usersnap.workspace import stored
 
-KEY_CHARACTERS = r"[A-Za-z0-9+/_=-]{20,}"
-#: The word before a candidate, signs of assignment, the candidate, and the word after it.
-_CONTEXT = r"((?:[^\s=:]{1,80}\s{0,4}[=:]?)?\s{0,4}[^\sA-Za-z0-9+/_=-]{0,4})(" + KEY_CHARACTERS + r")([^\s]{0,4}\s{0,4}[^\s]{0,80})"
+_KEY = "[A-Za-z0-9+/_-]"
+#: 20 or more characters of keys from the first one on. Signs of equality count at the end only, where they fill a key up.
+CANDIDATE = rf"(?<!{_KEY})(?:{_KEY}{{20,}}(?:={{1,3}}(?![A-Za-z0-9+/_=-]))?|(?:{_KEY}{{19}}={{1,3}}|{_KEY}{{18}}={{2,3}})(?![A-Za-z0-9+/_=-]))"
+#: The word before a candidate with signs of assignment, and the word after it.
+_BEFORE = r"(?:[^\s=:]{1,80}\s{0,4}[=:]?)?\s{0,4}[^\sA-Za-z0-9+/_=-]{0,4}\z"
+_AFTER = r"\A[^\s]{0,4}\s{0,4}[^\s]{0,80}"
+#: Characters on either side in which these words are looked for.
+_NEAR = 100
 #: Names that credentials are given to.
 CREDENTIAL_NAMES = "token|secret|password|passwd|api.?key|access.?key|private.?key|credential|auth"
 #: A run of letters is a common word if this many documents have it.
@@ -33,10 +38,18 @@ FEATURES = ["length", "digit_share", "upper_share", "changes", "coverage", "slas
 def candidates(documents: DataFrame) -> DataFrame:
     """Each candidate of `documents` with its neighbours: doc_id, number (in the text), before, value, after."""
     text = F.col("text").cast("string")
-    holding = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).where(F.col("text").rlike(KEY_CHARACTERS))
-    found = holding.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(_CONTEXT), F.lit(0))).alias("number", "context"))
-    part = {name: F.regexp_extract("context", _CONTEXT, k).alias(name) for k, name in enumerate(("before", "value", "after"), 1)}
-    return found.select("doc_id", "number", *part.values())
+    holding = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).where(F.col("text").rlike(CANDIDATE))
+    cut = holding.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("between"))
+
+    def placed(value: Column, k: Column) -> Column:
+        # A neighbour may be a candidate itself, such as a long name that a key is assigned to.
+        ahead = F.concat(F.coalesce(F.get("values", k - 1), F.lit("")), F.get("between", k))
+        behind = F.concat(F.get("between", k + 1), F.coalesce(F.get("values", k + 1), F.lit("")))
+        return F.struct(F.right(ahead, F.lit(_NEAR)).alias("ahead"), value.alias("value"), F.left(behind, F.lit(_NEAR)).alias("behind"))
+
+    found = cut.select("doc_id", F.posexplode(F.transform("values", placed)).alias("number", "found"))
+    before, after = F.regexp_extract("found.ahead", _BEFORE, 0), F.regexp_extract("found.behind", _AFTER, 0)
+    return found.select("doc_id", "number", before.alias("before"), "found.value", after.alias("after"))
 
 
 def _share(pattern: str) -> Column:
