@@ -185,6 +185,12 @@ def test_main_text_of_a_page():
     assert right >= 0.95 * total
 
 
+@pytest.mark.parametrize("opening", ["<body>", "<body><div>", "<p>", "<a href='/'>", "", "</head><body>"])
+def test_a_head_ends_without_its_end_tag(opening):
+    page = f"<html><head><meta charset=utf-8><title>Not <b>shown</b></title>\n<style>p {{}}</style>{opening}The article."
+    assert [b.text for b in main_text.blocks(page)] == ["The article."]
+
+
 def test_repeated_passages_wherever_they_stand(spark):
     passage = prose(1, 51)
     rows = [(k, f"{prose(10 + k, 33 + 7 * k)} {passage.upper() if k == 2 else passage}\n{prose(50 + k, 20)}") for k in range(4)]

@@ -15,6 +15,8 @@ HIDDEN = frozenset("script style template noscript head title svg canvas iframe
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that can stand in a head. Any other one, and text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag of these ends an open one of the same group.
 _ENDS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 #: Elements inside which a block end tag of the outer text is not looked for.
@@ -56,8 +58,15 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def end_head() -> None:
+        if stack and stack[-1][0] == "head":
+            close()
+            stack.pop()
+
     def add(text: str) -> None:
         nonlocal linked
+        if text.strip():
+            end_head()
         parts.append(text)
         if any(tag == "a" for tag, _ in stack):
             linked += len(text.strip())
@@ -70,6 +79,8 @@ def blocks(page: str) -> list[Block]:
         tag = (match[3] or "").lower()
         if not tag:
             continue
+        if not match[2] and tag not in IN_HEAD:
+            end_head()
         if tag == "br":
             parts.append(" ")
         elif match[2]:
