@@ -166,6 +166,16 @@ def test_secrets_that_stand_close_together(spark):
     }
 
 
+def test_copies_of_a_secret_do_not_make_its_letters_words(spark):
+    # The key is made up for the test.
+    key = "Qwzkx7Vbnhgt4Jkqzxw9Pkmkj2"
+    for copies in (1, 30):
+        rows = [(k, f"{prose(k, 20)} {key if k < copies else ''} {prose(100 + k, 20)}") for k in range(60)]
+        documents = spark.createDataFrame(rows, "doc_id long, text string")
+        found = secrets.described(secrets.candidates(documents), documents).collect()
+        assert [r.coverage for r in found] == [0.0] * copies
+
+
 def test_main_text_of_a_page():
     article = ["A heading", "The first paragraph of the article, which goes on for a while & ends here.", "The second one says a little more about the matter at hand."]
     page = f"""<html><head><title>No</title><script>var x = "<p>no</p>";</script></head><body>

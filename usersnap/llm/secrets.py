@@ -26,8 +26,8 @@ _AFTER = r"\A[^\s]{0,4}\s{0,4}[^\s]{0,80}"
 _NEAR = 100
 #: Names that credentials are given to.
 CREDENTIAL_NAMES = "token|secret|password|passwd|api.?key|access.?key|private.?key|credential|auth"
-#: A run of letters is a common word if this many documents have it.
-COMMON_DOCUMENTS = 5
+#: A run of letters is a common word if this share of the distinct texts has it outside candidates.
+COMMON_SHARE = 0.001
 #: Labelled findings from which the forest is grown.
 SAMPLE = 20_000
 TREES = 40
@@ -56,13 +56,23 @@ def _share(pattern: str) -> Column:
     return F.regexp_count("value", F.lit(pattern)) / F.length("value")
 
 
+def _common_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of the `wanted` runs of letters that are common words. Copies of a text count as one text."""
+    text = F.col("text").cast("string")
+    texts = documents.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).where("text is not null")
+    copies = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")), "secrets")
+    outside = F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), "[^a-z]+")
+    words = texts.select("text_hash", F.explode(F.array_distinct(outside)).alias("run")).where(F.length("run") >= 3).join(wanted, "run", "left_semi")
+    weighed = words.join(copies.where("copies > 1"), "text_hash", "left").groupBy("run").agg(F.sum(1 / F.coalesce("copies", F.lit(1))).alias("n_texts"))
+    # Rounded, as the order of a sum of fractions must not decide.
+    return weighed.where(F.round("n_texts", 6) >= COMMON_SHARE * copies.count()).select("run")
+
+
 def described(found: DataFrame, documents: DataFrame) -> DataFrame:
     """Candidates with the forest's features."""
     runs = found.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("run")).distinct()
     wanted = stored(runs.select("run").distinct(), "secrets")
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col("text").cast("string")), "[^a-z]+"))).alias("run"))
-    common = words.where(F.length("run") >= 3).join(wanted, "run", "left_semi").groupBy("run").count().where(F.col("count") >= COMMON_DOCUMENTS)
-    covered = runs.join(common, "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))
+    covered = runs.join(_common_words(documents, wanted), "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))
     before = F.lower("before")
     return found.join(covered, "value", "left").select(
         "doc_id",
