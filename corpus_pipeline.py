@@ -19,15 +19,31 @@ from usersnap.llm.packing import pack_documents
 from usersnap.workspace import fresh_folder, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the ids in `dropped`, which are stored first to learn how many they are."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+#: Tells rows apart that have no doc_id or share one.
+_ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, stored so that every later read sees the same numbers."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The rows with their numbers as doc_id."""
+    return numbered.withColumn("doc_id", F.col(_ROW)).drop(_ROW)
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose numbers are not the doc_id of `dropped`, which is stored first to learn how many they are."""
+    numbers = stored(dropped.select(F.col("doc_id").alias(_ROW)).distinct(), "dropped")
+    return numbered.join(numbers, _ROW, "left_anti").drop(_ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in one of the languages learned from `docs`; those far from all of them go."""
-    languages = identify_languages(docs, fit_languages(docs.where(~held_out(3, 1))))
-    return _without(docs, languages.where("rejected"))
+    numbered = _numbered(docs)
+    languages = identify_languages(_by_row(numbered), fit_languages(docs.where(~held_out(3, 1))))
+    return _without(numbered, languages.where("rejected"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -47,13 +63,23 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates: five-word shingles, a similarity of 0.8."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near-duplicates: five-word shingles, a similarity of 0.8.
+
+    The one with the smallest doc_id stays; rows without doc_id come last.
+    """
+    numbered = _numbered(docs)
+    found = stored(near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias(_ROW), "component_id", "kept"), "near-duplicates")
+    groups = stored(found.where("not kept").select("component_id").distinct(), "near-duplicates")
+    members = stored(found.join(groups, "component_id").join(numbered.select(_ROW, "doc_id"), _ROW), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col(_ROW).alias("row")))
+    stays = stored(members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(_ROW)), "near-duplicates")
+    return _without(numbered, members.join(stays, _ROW, "left_anti").select(F.col(_ROW).alias("doc_id")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no text of the benchmark."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{tables}/benchmark.parquet")))
+    numbered = _numbered(docs)
+    return _without(numbered, benchmark_matches(_by_row(numbered), spark.read.parquet(f"{tables}/benchmark.parquet")))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

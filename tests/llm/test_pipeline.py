@@ -31,3 +31,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert left[2] == [*range(1, 40), 41, 43]
     assert left[3] == [*range(1, 40), 41]
     assert sorted(set(left[4])) == left[3]
+
+
+def test_rows_without_or_with_a_shared_id(spark, tmp_path):
+    item = prose(70, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean, other, near = prose(1, 90), prose(2, 90), prose(3, 90)
+    known = [(100 + k, prose(100 + k, 60)) for k in range(30)]
+
+    def left(stage, rows):
+        docs = spark.createDataFrame([(k, t, "en") for k, t in known + rows], "doc_id long, text string, lang string")
+        kept = [(r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()]
+        assert set(known) <= set(kept)
+        return {r for r in kept if r not in known}
+
+    assert left(corpus_pipeline.known_language, [(None, "4711 !"), (None, clean), (7, "4711 !"), (7, other)]) == {(None, clean), (7, other)}
+    assert left(corpus_pipeline.without_benchmarks, [(None, f"{clean} {item}"), (None, clean), (7, f"{other} {item}"), (7, other)]) == {(None, clean), (7, other)}
+    rows = [(None, near), (None, near[:-8] + "changed"), (8, near[:-9] + " another"), (7, clean), (7, other), (6, other[:-8] + "changed")]
+    assert left(corpus_pipeline.distinct_documents, rows) == {rows[2], rows[3], rows[5]}
