@@ -8,7 +8,7 @@ and not the size of an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def part_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to hashes of those parts of `data`."""
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTER[data] * power[: len(data)], out=total[1:])
+    return lambda start, end: mix((total[end] - total[start]) * inverse[start] + np.asarray(end - start).astype(np.uint64))
+
+
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column's bytes and the n + 1 offsets of its rows; null is empty."""
     if column.null_count:
