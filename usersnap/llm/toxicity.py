@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from usersnap.llm.languages import held_out
 from usersnap.llm.textbytes import LOWER, buffers, row_blocks, words
+from usersnap.workspace import stored
 
 GAP = 0.6
 #: Steps from a subsequence's first letter to the other three.
@@ -166,16 +167,15 @@ def _text_values(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) ->
     return out
 
 
-def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Train on toxic and clean texts. Without texts of both classes every text scores 0."""
-    sides = [[t.encode() for t in side if t] for side in (toxic, clean)]
+def _learned(sides: list[list[bytes]]) -> np.ndarray:
+    """Subsequence weights from toxic and clean texts; all 0 if nothing sets them apart."""
     if not all(sides):
-        return ToxicityModel(np.zeros(1 << _CODE_BITS), 0.0, -20.0)
+        return np.zeros(1 << _CODE_BITS)
     bad, good = (Counter(w for text in side for w in {_clean_word(w) for w in _WORD.findall(text)} if len(w) > 2) for side in sides)
     odds = {w: np.log((n + 0.1) / len(sides[0])) - np.log((good[w] + 0.1) / len(sides[1])) for w, n in bad.items() if n >= max(4, 0.008 * len(sides[0]))}
     telling = sorted((w for w in odds if odds[w] > 2.5), key=lambda w: (-odds[w] * np.log1p(bad[w]), w))[:LANDMARKS]
     if not telling:
-        return ToxicityModel(np.zeros(1 << _CODE_BITS), 0.0, -20.0)
+        return np.zeros(1 << _CODE_BITS)
     common = sorted(good, key=lambda w: (-good[w], w))
     landmarks = telling + common[:LANDMARKS]
 
@@ -202,7 +202,19 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
         rare = [w for w in good if w not in used]
         marks = _largest(rare, weights) if rare else np.zeros(0)
         negative += [rare[k] for k in np.argsort(-marks)[: 5 * LANDMARKS]]
-    # The limit between the classes is where the sample has the fewest errors, clean texts counting threefold.
+    return weights
+
+
+def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """Train on toxic and clean texts. Without texts of both classes every text scores 0.
+
+    The limit between the classes is where these texts have the fewest errors, clean
+    ones counting threefold.
+    """
+    sides = [[t.encode() for t in side if t] for side in (toxic, clean)]
+    weights = _learned(sides)
+    if not weights.any():
+        return ToxicityModel(weights, 0.0, -20.0)
     tops = [np.sort(_largest(side, weights)) for side in sides]
     limits = np.unique(np.concatenate(tops))
     missed = np.searchsorted(tops[0], limits) / len(tops[0])
@@ -212,15 +224,19 @@ def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     return ToxicityModel(weights, SLOPE, float(-SLOPE * middle))
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from the columns doc_id, text and toxic (0 or 1).
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the texts of `documents` and the column toxic (0 or 1) of `labels`.
 
-    Takes `SAMPLE` texts of the two classes, those first in the order of a hash of
-    doc_id; rows without text or label are left out.
+    Takes `SAMPLE` labels of the two classes, those first in the order of a hash of
+    doc_id. They are chosen by id alone, so of the texts only theirs are moved. Labels
+    without a value and those of missing or NULL texts teach nothing.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    sides = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).select("text").toPandas()["text"].tolist() for side, size in zip((1, 0), SAMPLE, strict=True)]
-    return train(*sides)
+    chosen = [labels.where(F.col("toxic") == side).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for side, size in zip((1, 0), SAMPLE, strict=True)]
+    # No more rows than `SAMPLE` names.
+    few = F.broadcast(stored(chosen[0].unionByName(chosen[1]), "toxicity"))
+    rows = documents.select("doc_id", "text").where("text is not null").join(few, "doc_id").select("toxic", "text").toArrow()
+    toxic = rows.column("toxic").to_numpy()
+    return train(*[rows.column("text").filter(pa.array(toxic == side)).to_pylist() for side in (1, 0)])
 
 
 def _scored(model: ToxicityModel):
@@ -249,5 +265,5 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labels."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out(5, 0)).select("doc_id", "toxic")
-    model = fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(documents, labels)
     return score_toxicity(documents, model).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
