@@ -201,6 +201,12 @@ def test_a_head_ends_without_its_end_tag(opening):
     assert [b.text for b in main_text.blocks(page)] == ["The article."]
 
 
+@pytest.mark.parametrize("tag", ["<p title=John's>", '<p title="x"">', "<p title='a > b'>", '<p title="it\'s">', '<p data-a=b="c>', "<p title = 'x' hidden=>", '<p title="never closed>'])
+def test_quotes_in_tags_take_no_text_away(tag):
+    page = f"<h1>Heading</h1>{tag}First one.</p><p>Don't lose this.</p><p>Nor this.</p>"
+    assert [b.text for b in main_text.blocks(page)] == ["Heading", "First one.", "Don't lose this.", "Nor this."]
+
+
 def test_repeated_passages_wherever_they_stand(spark):
     passage = prose(1, 51)
     rows = [(k, f"{prose(10 + k, 33 + 7 * k)} {passage.upper() if k == 2 else passage}\n{prose(50 + k, 20)}") for k in range(4)]
@@ -222,6 +228,18 @@ def test_repeated_passages_with_a_changed_word(spark):
     assert all(r.keep_id == r.doc_id - r.doc_id % 2 for r in got)
 
 
+def test_repeated_passages_with_several_changed_words(spark):
+    draw, rows = random.Random(12), []
+    for k in range(150):
+        passage = prose(5000 + k, 80).split()
+        changed = [*passage]
+        for at in draw.sample(range(80), 3):
+            changed[at] = f"changed{at}"
+        rows += [(2 * k, f"{prose(6000 + k, 40)} {' '.join(passage)}"), (2 * k + 1, f"{' '.join(changed)} {prose(7000 + k, 40)}")]
+    got = {r.doc_id for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()}
+    assert len(got) >= 0.9 * 150 and all(k % 2 for k in got)
+
+
 @pytest.mark.skipif(not TOKENIZER.is_file(), reason="needs the tokenizer's definition")
 def test_packing_is_a_round_trip(spark, odd):
     rows = odd.where("doc_id is not null").dropDuplicates(["doc_id"])
@@ -248,6 +266,17 @@ def test_toxicity_on_held_out_texts():
     assert predicted[:30].mean() > 0.95 and predicted[30:130].mean() < 0.05 and predicted[130:].all()
 
 
+def test_toxicity_learns_from_labels_with_values(spark):
+    draw = random.Random(7)
+    texts = [f"{prose(k, 20)} {draw.choice(['blargface', 'snotwig']) if k % 4 == 0 else 'well'} {prose(3000 + k, 9)}" for k in range(400)]
+    documents = spark.createDataFrame([*enumerate(texts), (900, None), (None, "blargface")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0), 1) for k in range(300)] + [(900, 1, 1), (901, 0, 1), (302, None, 1), (None, 0, 1)], "doc_id long, toxic int, text int")
+    model = toxicity.fit_toxicity(documents, labels)
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents, model).collect()}
+    assert np.mean([got[k] == (k % 4 == 0) for k in range(300, 400)]) >= 0.98 and got[900] == 0
+    assert toxicity.fit_toxicity(documents, labels.where("false")).offset < 0
+
+
 def test_odd_rows_and_empty_tables(spark, odd, none):
     model = languages.fit_languages(none)
     benchmark = spark.createDataFrame([(1, None)], "item_id long, text string")

@@ -22,9 +22,11 @@ _ENDS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "
 #: Elements inside which a block end tag of the outer text is not looked for.
 _SCOPES = frozenset("ul ol dl table select article section div main aside nav header footer form body blockquote".split())
 
+#: What stands in a tag. A quote opens a value only right after its equals sign; a value without quotes ends at white space.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+)|[^>=]|=)*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<(/?)([A-Za-z][A-Za-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
