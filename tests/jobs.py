@@ -13,6 +13,7 @@ PLAN_MODULES = [
     "usersnap.plans.stores",
     "usersnap.plans.estimates",
     "usersnap.plans.identity",
+    "usersnap.plans.discovery",
 ]
 
 
