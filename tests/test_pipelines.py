@@ -17,6 +17,7 @@ from usersnap.plans.daily import SnapshotRejected, database_daily_run, extract_j
 from usersnap.plans.stores import load_upsert_target, purge_departed, read_upsert_target, upsert_by_id, write_history_days
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import ensure_table, table_columns
+from usersnap.sources import jdbc, postgres
 from usersnap.sources.jdbc import date_split_predicates, length_split_predicates, overwrite_jdbc_table, read_jdbc_table
 from usersnap.sources.landing import ARRAY, LINES, parse_landed_texts, read_landed_texts, read_user_json
 
@@ -314,3 +315,32 @@ def test_purge_removes_departed_users_from_the_stored_history(spark, scratch):
     left = [(str(r.snapshot_day), r.id) for r in spark.read.parquet(path).collect()]
     assert sorted(left, key=str) == [("2026-10-01", "1"), ("2026-10-05", "1"), ("2026-10-15", "1"), ("2026-10-15", None)]
     assert purge_departed(spark, path, days=10) == 0
+
+
+def test_jdbc_overwrite_within_a_schema(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for names in (["a", "b"], ["c"]):
+        overwrite_jdbc_table(spark.createDataFrame([(n,) for n in names], "name string"), url, "FEED.USERS_ALL", props)
+    overwrite_jdbc_table(spark.createDataFrame([("x",)], "name string"), url, "FEED.USERSXALL", props)
+    assert [r[0] for r in read_jdbc_table(spark, url, "FEED.USERS_ALL", props).collect()] == ["c"]
+
+
+def test_postgres_statements_name_schemas_once():
+    assert jdbc._rename_sql("jdbc:postgresql://host/db", "public.users_staging", "public.users") == "ALTER TABLE public.users_staging RENAME TO users"
+    assert jdbc._name_patterns("public.users_all", "\\") == ("public", "users\\_all")
+
+
+def test_bulk_load_files_hold_every_row_and_a_script(spark, scratch):
+    rows = [(1, "tab\there", None), (2, "back\\slash\nnew\rline", "\x00nul"), (3, "", "\\N")]
+    lines = spark.createDataFrame(rows, "id int, a string, b string").select(postgres.copy_line(["id", "a", "b"]).alias("line"))
+    columns = [("id", "text"), ("a", "text"), ("b", "text")]
+    assert not postgres.write_bulk_load(lines.where("false"), "feed.users", columns, scratch + "/none") and not os.path.exists(scratch + "/none")
+    assert postgres.write_bulk_load(lines, "feed.users", columns, scratch + "/load")
+    written = sorted(r.value for r in spark.read.text(scratch + "/load/rows").collect())
+    assert written == ["1\ttab\\there\t\\N", "2\tback\\\\slash\\nnew\\rline\tnul", "3\t\t\\\\N"]
+    script = [r.value for r in spark.read.text(scratch + "/load/load.sql", wholetext=True).collect()][0].splitlines()
+    assert script[1:4] == ["BEGIN;", 'CREATE TABLE IF NOT EXISTS "feed"."users" ("id" text, "a" text, "b" text);', 'DELETE FROM "feed"."users";']
+    copied = [line.split("'")[1] for line in script if line.startswith("\\copy")]
+    assert script[-1] == "COMMIT;" and all(os.path.getsize(f"{scratch}/load/{name}") for name in copied)
+    assert len(copied) == sum(name.endswith(".txt") for name in os.listdir(scratch + "/load/rows") if os.path.getsize(f"{scratch}/load/rows/{name}"))

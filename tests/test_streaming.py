@@ -43,9 +43,11 @@ def test_refresh_follows_the_newest_day_and_ignores_rewrites(spark, scratch):
     _land(root, "2026-10-02", "c.json", [4], text='[{"id": "4"')
     assert run() == ["3"]
     _land(root, "2026-10-02", "d.json", [5])
+    _land(root, "2026-10-03", "none.json", [], text="")
     assert run() == ["3", "5"]
-    reasons = {r["file_name"]: r["reason"] for r in jobs.rejected_files(spark, rejected).collect()}
-    assert reasons == {"landing/users/2026-10-02/c.json": "malformed"}
+    assert run() == ["3", "5"]
+    refused = jobs.rejected_files(spark, rejected).select("file_name", "reason").collect()
+    assert sorted(map(tuple, refused)) == [("landing/users/2026-10-02/c.json", "malformed"), ("landing/users/2026-10-03/none.json", "empty")]
 
 
 def test_history_appends_each_file_once_across_restarts(spark, scratch):

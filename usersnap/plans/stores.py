@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,20 @@ from pyspark.sql import functions as F
 
 from usersnap.operators import landings as L
 from usersnap.operators.changes import latest_per_key
-from usersnap.functions import parse_date
+from usersnap.functions import ip_validity, parse_date
 from usersnap.operators.clean import clean_users
+from usersnap.operators.filled import filled_from_history
+from usersnap.operators.release import published_groups
 from usersnap.operators.report import insight_report
 from usersnap.operators.rules import with_reasons
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
 from usersnap.sources.catalog import declared_columns, ensure_table, replace_rows, table_columns
+from usersnap.sources.postgres import copy_line, write_bulk_load
 from usersnap.sources.tables import column_rules, landed_files, stored_users, user_records
 from usersnap.workspace import fresh_folder, stored
 
+log = logging.getLogger(__name__)
+
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
 
 
@@ -222,3 +228,47 @@ def stored_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     repaired = stored(repaired_dates(spark.table(table).select(*CLEAN_FIELDS), user_records(spark, tables_dir)), "repaired-dates")
     replace_rows(repaired, table)
     return repaired
+
+
+def filled_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned newest snapshot, its gaps filled from earlier deliveries of the same person.
+
+    Replaces the rows of a target table in its declared columns; a snapshot without rows leaves
+    the target as it is.
+    """
+    records, files = user_records(spark, tables_dir), landed_files(spark, tables_dir)
+    usable = {c: F.trim(c) != "" for c in ("country", "email", "gender")}
+    usable |= {"date": parse_date("date").isNotNull(), "ip_address": ip_validity("ip_address") == "valid"}
+    order = ["snapshot_day", "landed_at", "landing_id", "row_in_file"]
+    completed = filled_from_history(L.latest_snapshot(records, files), L.effective_records(records, files), ["id", "first_name", "last_name"], usable, order)
+    rows = stored(clean_users(completed).select("landing_id", "row_in_file", *CLEAN_FIELDS, "filled"), "filled_snapshot")
+    table = _table_name("users_target")
+    ensure_table(spark, table, declared_columns(column_rules(spark, tables_dir)), fresh_folder(spark, "users_target"))
+    if not rows.isEmpty():
+        replace_rows(rows, table)
+    return rows
+
+
+def anonymous_release(spark: SparkSession, tables_dir: str, least_users: int = 5) -> DataFrame:
+    """The newest snapshot as counts for outsiders, in groups of at least `least_users` users.
+
+    The number of rows that no group may show is logged.
+    """
+    latest = L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir))
+    plain = {c: F.nullif(F.trim(F.lower(F.col(c))), F.lit("")) for c in ("country", "gender")}
+    groups, withheld = published_groups(latest.select(*[v.alias(c) for c, v in plain.items()], parse_date("date").alias("date"), "id"), least_users)
+    log.info("rows withheld from the release: %d", withheld)
+    return groups
+
+
+def postgres_bulk_load(spark: SparkSession, tables_dir: str, table: str = "public.users") -> DataFrame:
+    """The cleaned newest snapshot as files that PostgreSQL loads in bulk, with the script that does it.
+
+    Returns the lines with the landing and place of their records. Without records nothing is written.
+    """
+    latest = clean_users(L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir)))
+    lines = latest.select("landing_id", "row_in_file", copy_line(CLEAN_FIELDS).alias("line"))
+    folder = fresh_folder(spark, "postgres_load")
+    if write_bulk_load(lines, table, [(c, "date" if c == "date" else "text") for c in CLEAN_FIELDS], folder):
+        log.info("bulk load for %s written to %s", table, folder)
+    return lines

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from usersnap.operators.clean import clean_users
 from usersnap.operators.report import insight_report
 from usersnap.schema import CLEAN_FIELDS
-from usersnap.streaming.source import DEFAULT_FILES_PER_TRIGGER, landed_records, landing_stream, parsed_landings
+from usersnap.streaming.source import DEFAULT_FILES_PER_TRIGGER, landed_records, landing_stream, parsed_landings, zero_byte_files
 
 HISTORY_COLUMNS = ["snapshot_day", "file_name", "row_in_file", *CLEAN_FIELDS]
 
@@ -55,6 +55,14 @@ def _record_rejected(parsed: DataFrame, path: str, batch_id: int, rejected: int)
     _write_batch_partition(rows, path, batch_id, [])
 
 
+def _record_zero_byte(spark: SparkSession, landing_root: str, path: str) -> None:
+    """Record landed files without content, which no batch ever sees, unless they are recorded already."""
+    new = zero_byte_files(spark, landing_root).join(rejected_files(spark, path).select("file_name"), "file_name", "left_anti")
+    rows = new.select("file_name", "snapshot_day", "landed_at", F.lit("empty").alias("reason"), F.lit(-1).alias("batch_id"))
+    if not rows.isEmpty():
+        rows.write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -105,6 +113,7 @@ def run_snapshot_refresh(
 
     stream = landing_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(refresh), checkpoint)
+    _record_zero_byte(spark, landing_root, rejected)
 
 
 HISTORY_SCHEMA = (
@@ -157,6 +166,7 @@ def run_snapshot_history(
 
     stream = landing_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(append), checkpoint)
+    _record_zero_byte(spark, landing_root, rejected)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:

@@ -34,7 +34,7 @@ def landing_stream(
 
     The `binaryFile` source gives one row per file; `landed_at` is the
     file's modification time. Zero-byte files are skipped by Spark's file
-    scans: they never reach a batch and so change nothing. Files are never aged out
+    scans: they never reach a batch (see `zero_byte_files`). Files are never aged out
     (`maxFileAge` is set far beyond any feed's history), because late files
     must still be seen.
     """
@@ -52,6 +52,20 @@ def landing_stream(
     )
 
 
+def zero_byte_files(spark: SparkSession, landing_root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Landed files without any content: file_name, snapshot_day, landed_at.
+
+    Downloads that failed leave such files. The folder is listed as the file stream lists it.
+    """
+    root = landing_root.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    empty = [(f.getPath().toString(), f.getModificationTime()) for f in listed if f.isFile() and f.getLen() == 0]
+    name = file_name_of(F.col("path"), root)
+    return spark.createDataFrame(empty, "path string, millis long").select(name.alias("file_name"), snapshot_day_of(name).alias("snapshot_day"), F.timestamp_millis("millis").alias("landed_at"))
+
+
 def parsed_landings(files: DataFrame) -> DataFrame:
     """Classify each file (accepted, empty, malformed) and parse its records; works on streams too."""
     return parse_landed_texts(files, DETECT)
