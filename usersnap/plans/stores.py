@@ -17,6 +17,7 @@ from usersnap.operators.release import published_groups
 from usersnap.operators.report import insight_report
 from usersnap.operators.rules import with_reasons
 from usersnap.schema import CLEAN_FIELDS, RAW_FIELDS
+from usersnap.sources.bucketed import create_bucketed, merge_bucketed, read_bucketed
 from usersnap.sources.catalog import declared_columns, ensure_table, replace_rows, table_columns
 from usersnap.sources.postgres import copy_line, write_bulk_load
 from usersnap.sources.tables import column_rules, landed_files, stored_users, user_records
@@ -133,6 +134,19 @@ def user_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upsert_target(spark, path).select(*CLEAN_FIELDS)
 
 
+def bucketed_user_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored target, kept in buckets by id, after merging the cleaned newest snapshot into it.
+
+    Gives the rows of `user_upsert_by_id`; what is stored is neither shuffled by the merge nor by reading.
+    """
+    table = _table_name("users_by_id")
+    create_bucketed(stored_users(spark, tables_dir), table, fresh_folder(spark, "users_by_id"))
+    snapshot = clean_users(L.latest_snapshot(user_records(spark, tables_dir), landed_files(spark, tables_dir)))
+    order = ["landed_at", "row_in_file", "landing_id"]
+    merge_bucketed(spark, table, latest_per_key(snapshot.where("id is not null"), "id", order=order, keep=CLEAN_FIELDS))
+    return read_bucketed(spark, table)
+
+
 def quarantine_snapshot(snapshot: DataFrame, rules: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Label each raw snapshot row with rule reasons; write accepted rows cleaned, quarantined rows raw with reasons.
 
