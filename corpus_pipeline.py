@@ -20,7 +20,7 @@ from usersnap.workspace import fresh_folder, stored
 
 
 #: Tells rows apart that have no doc_id or share one.
-_ROW = "_row"
+_ROW = "_corpus_pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -28,6 +28,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered")
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until `docs` has no such column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def _by_row(numbered: DataFrame) -> DataFrame:
     """The rows with their numbers as doc_id."""
     return numbered.withColumn("doc_id", F.col(_ROW)).drop(_ROW)
@@ -40,25 +47,32 @@ def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in one of the languages learned from `docs`; those far from all of them go."""
+    """Documents in one of the languages learned from `docs`; those far from all of them go.
+
+    Where no document says its language, none can be learned, and all documents stay.
+    """
     numbered = _numbered(docs)
-    languages = identify_languages(_by_row(numbered), fit_languages(docs.where(~held_out(3, 1))))
+    model = fit_languages(docs.where(~held_out(3, 1)))
+    if not model.languages:
+        return numbered.drop(_ROW)
+    languages = identify_languages(_by_row(numbered), model)
     return _without(numbered, languages.where("rejected"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of those with equal texts. Of rows that repeat a doc_id and its text, one stays."""
-    found = stored(exact_duplicates(docs).select(F.col("doc_id").alias("found_id"), "text_sha256", "kept"), "distinct-texts")
-    by_id = found.groupBy("found_id").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+    found_id, digest = _free(docs, "found_id"), _free(docs, "text_sha256")
+    found = stored(exact_duplicates(docs).select(F.col("doc_id").alias(found_id), F.col("text_sha256").alias(digest), "kept"), "distinct-texts")
+    by_id = found.groupBy(found_id).agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
     changed = stored(by_id.where("not stays or n > 1"), "distinct-texts")
-    same_id = F.col("doc_id").eqNullSafe(F.col("found_id"))
-    alone = docs.join(changed.select("found_id"), same_id, "left_anti")
-    shared = changed.where("stays").select(F.col("found_id").alias("doc_id"))
+    same_id = F.col("doc_id").eqNullSafe(F.col(found_id))
+    alone = docs.join(changed.select(found_id), same_id, "left_anti")
+    shared = changed.where("stays").select(F.col(found_id).alias("doc_id"))
     if shared.isEmpty():
         return alone
     # Rows that share their doc_id are told apart by their texts.
-    texts = stored(found.where("kept").join(shared, same_id, "left_semi").select("found_id", "text_sha256"), "distinct-texts")
-    kept = docs.join(texts, same_id & (text_digest(F.col("text")) == F.col("text_sha256"))).dropDuplicates(["found_id", "text_sha256"])
+    texts = stored(found.where("kept").join(shared, same_id, "left_semi").select(found_id, digest), "distinct-texts")
+    kept = docs.join(texts, same_id & (text_digest(F.col("text")) == F.col(digest))).dropDuplicates([found_id, digest])
     return alone.unionByName(kept.select(docs.columns))
 
 
