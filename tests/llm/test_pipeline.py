@@ -49,3 +49,16 @@ def test_rows_without_or_with_a_shared_id(spark, tmp_path):
     assert left(corpus_pipeline.without_benchmarks, [(None, f"{clean} {item}"), (None, clean), (7, f"{other} {item}"), (7, other)]) == {(None, clean), (7, other)}
     rows = [(None, near), (None, near[:-8] + "changed"), (8, near[:-9] + " another"), (7, clean), (7, other), (6, other[:-8] + "changed")]
     assert left(corpus_pipeline.distinct_documents, rows) == {rows[2], rows[3], rows[5]}
+
+
+def test_documents_without_languages_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, prose(1, 30), None), (2, "4711 !", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer's folder")
+def test_stages_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, found_id long, component_id long")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
