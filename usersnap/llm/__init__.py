@@ -2,5 +2,6 @@
 
 Near and exact deduplication, language identification, benchmark
 decontamination, personal data, secrets, main text of web pages, repeated
-passages, toxicity and packing into training sequences.
+passages and byte strings, misspelt words, conversations that start alike,
+toxicity and packing into training sequences.
 """
