@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "usersnap.plans.estimates",
     "usersnap.plans.identity",
     "usersnap.plans.discovery",
+    "usersnap.plans.timeline",
 ]
 
 
