@@ -75,6 +75,28 @@ def test_links_join_across_blocks_only():
     assert near_duplicates.links(sets[:2], np.array([0, 1]), 99) == []
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+@pytest.mark.parametrize("apart", [False, True])
+def test_links_join_what_all_pairs_join(percent, apart):
+    draw = np.random.default_rng(percent)
+    base = [draw.integers(0, 400, 60) for _ in range(12)]
+    sets = [np.unique(np.concatenate([base[k % 12][: draw.integers(1, 61)], draw.integers(0, 400, draw.integers(0, 12))])).astype(np.uint64) for k in range(300)]
+    blocks = np.arange(300) % 2 if apart else np.zeros(300, int)
+
+    def roots(pairs):
+        root = list(range(300))
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        return root
+
+    plain = [set(s.tolist()) for s in sets]
+    linked = [(a, b) for a, b in itertools.combinations(range(300), 2) if 100 * len(plain[a] & plain[b]) >= percent * len(plain[a] | plain[b]) and (blocks[a] != blocks[b] or not apart)]
+    found = near_duplicates.links(sets, blocks, percent)
+    assert {tuple(sorted(pair)) for pair in found} <= set(linked)
+    assert roots(found) == roots(linked)
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a b"), (2, "ab"), (3, "a  b"), (4, "c"), (5, None), (6, " ")]
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

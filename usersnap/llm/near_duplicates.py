@@ -5,9 +5,10 @@
 2. Bands of the SuperMinHash signatures join classes into clusters of possible
    links. With 24 bands of 5 places, a pair at a similarity of 0.85 shares no
    band with a chance of 8 in 10 million.
-3. Each cluster is looked at with the full shingle sets. A pair is compared if
-   no links join it yet, and if its sizes and signatures allow a link. Large
-   clusters are cut into blocks, and every pair of blocks is a task of its own.
+3. Each cluster is looked at with the full shingle sets. Similar sets share one
+   of their rarest shingles, so only sets that do are compared, and only if no
+   links join them yet. Large clusters are cut into blocks, and every pair of
+   blocks is a task of its own.
 4. The links found join documents into groups, named by their smallest id.
 """
 
@@ -30,8 +31,8 @@ BANDS = 24
 PLACES = 120
 #: Shingles in one block of a cluster; a pair of blocks fits in a task's memory.
 BLOCK_SHINGLES = 1_000_000
-#: Signature places by which a pair may fall short of the similarity asked for: over four standard deviations.
-SLACK = 0.15
+#: Shingles that are looked at in one step of a task.
+STEP = 1 << 18
 
 
 def _signed(size: int):
@@ -51,40 +52,78 @@ def _signed(size: int):
     return sign
 
 
+def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start to its end, one slice after the other."""
+    sizes = ends - starts
+    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of sets that join all sets linked by similarity, as few as do so.
 
     Sets are linked if 100 * intersection >= percent * union. If `blocks` holds
     two values, only pairs of sets of different blocks are compared.
+
+    Linked sets have at least `percent` % of either in common. So if each is
+    sorted in the same way, rarest elements first, they share an element of
+    what comes before the last `percent` % (the prefix filter of similarity
+    joins). Only sets that share one are compared, by all their elements.
     """
+    if len(sets) < 2:
+        return []
     order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
-    group = np.arange(len(sets))
-    apart = len(np.unique(blocks)) > 1
     blocks = np.asarray(blocks)[order]
-    marks = None
-    if len(sets) > 8:
-        marks = signatures(np.concatenate([sets[i] for i in order]), np.concatenate([[0], np.cumsum(sizes)]), PLACES)
+    apart = len(np.unique(blocks)) > 1
+    sizes = np.array([len(sets[i]) for i in order])
+    rows = np.concatenate([[0], np.cumsum(sizes)])
+    _, elements, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+
+    rarest = elements[np.lexsort((elements, counts[elements], row))]
+    early = np.arange(len(row)) - rows[row] <= (sizes - (sizes * percent + 99) // 100)[row]
+    early &= counts[rarest] > 1
+    element, owner = rarest[early], row[early]
+    # `holders` lists the sets of each element, small sets first; those before place[i] are smaller than the owner of i.
+    by_element = np.argsort(element, kind="stable")
+    holders = owner[by_element]
+    place = np.empty(len(element), np.int64)
+    place[by_element] = np.arange(len(element))
+    first = np.searchsorted(element[by_element], element)
+    own = np.searchsorted(owner, np.arange(len(sets) + 1))
+
+    group, compared_with = np.arange(len(sets)), np.full(len(sets), -1)
+    held = np.zeros(len(counts), bool)
     found = []
-    for k in range(len(sets) - 1):
-        last = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))
-        others = np.arange(k + 1, last)
-        others = others[group[others] != group[k]]
-        if apart:
-            others = others[blocks[others] != blocks[k]]
-        if marks is not None and len(others):
-            others = others[(marks[others] == marks[k]).mean(axis=1) >= percent / 100 - SLACK]
-        own = sets[order[k]]
-        for other in others:
-            if group[other] == group[k]:
-                continue
-            theirs = sets[order[other]]
-            at = np.searchsorted(own, theirs)
-            at[at == len(own)] = 0
-            both = int((own[at] == theirs).sum())
-            if 100 * both >= percent * (len(own) + len(theirs) - both):
-                found.append((int(order[k]), int(order[other])))
-                group[group == group[other]] = group[k]
+    for k in range(1, len(sets)):
+        starts, ends = first[own[k] : own[k + 1]], place[own[k] : own[k + 1]]
+        if not (ends > starts).any():
+            continue
+        mine = elements[rows[k] : rows[k + 1]]
+        held[mine] = True
+        steps = np.cumsum(ends - starts) // STEP
+        for step in np.unique(steps):
+            others = holders[_slices(starts[steps == step], ends[steps == step])]
+            # Few at first: one link often settles all others.
+            several = 16
+            while len(others):
+                several = max(1, int(np.searchsorted(np.cumsum(sizes[others[:several]]), STEP)))
+                now, others = np.unique(others[:several]), others[several:]
+                now = now[(group[now] != group[k]) & (compared_with[now] != k) & (100 * sizes[now] >= percent * sizes[k])]
+                if apart:
+                    now = now[blocks[now] != blocks[k]]
+                several *= 8
+                if len(now) == 0:
+                    continue
+                compared_with[now] = k
+                common = np.add.reduceat(held[elements[_slices(rows[now], rows[now + 1])]], np.cumsum(sizes[now]) - sizes[now], dtype=np.int64)
+                linked = now[100 * common >= percent * (sizes[k] + sizes[now] - common)]
+                for other in linked:
+                    if group[other] != group[k]:
+                        found.append((int(order[k]), int(order[other])))
+                        group[group == group[other]] = group[k]
+                if len(linked):
+                    others = others[group[others] != group[k]]
+        held[mine] = False
     return found
 
 
@@ -127,7 +166,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     shared = stored(banded.groupBy("band").agg(F.min("first_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-duplicates")
     near = component_roots(banded.join(shared, "band").select(F.col("first_id").alias("u"), F.col("leader").alias("v")))
     sized = near.join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node")
-    totals = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+    totals = stored(sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")), "near-duplicates")
     members = stored(near.join(totals, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_blocks"), "near-duplicates")
     compared = (
         texts.join(members, "doc_id")
