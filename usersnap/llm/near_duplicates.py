@@ -31,6 +31,8 @@ BANDS = 24
 PLACES = 120
 #: Shingles in one block of a cluster; a pair of blocks fits in a task's memory.
 BLOCK_SHINGLES = 1_000_000
+#: 64-bit words of the filter of ids, at most; it is broadcast.
+FILTER_WORDS = 1 << 18
 #: Shingles that are looked at in one step of a task.
 STEP = 1 << 18
 
@@ -142,6 +144,18 @@ def _verified(size: int, percent: int):
     return verify
 
 
+def _likely_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of `texts` whose doc_id may be one of `members`: all of those, and few others.
+
+    Hashed ids are marked in an array of bits of fixed size. So texts without a
+    partner are left out before the join, which may have to shuffle its texts.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(place, F.lit(FILTER_WORDS)).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 58).cast("int"))
+    marks = members.groupBy(word).agg(F.bit_or(bit).alias("marks"))
+    return texts.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).select(texts.columns)
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar.
 
@@ -169,7 +183,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     totals = stored(sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")), "near-duplicates")
     members = stored(near.join(totals, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_blocks"), "near-duplicates")
     compared = (
-        texts.join(members, "doc_id")
+        _likely_members(texts, members).join(members, "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "block", "text")
