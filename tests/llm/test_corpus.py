@@ -151,6 +151,15 @@ def test_alignment_finds_the_fewest_edits():
         ("+1 (017) 555-7713", [("phone", "+1 (017) 555-7713")]),
         ("plus one two three four five five five one two", [("phone", "plus one two three four five five five one two")]),
         ("jаne@exаmple.com", [("email", "jаne@exаmple.com")]),
+        # Made up for the test: disguises of parts of an identifier.
+        ("call +1 two zero two 555 0143 now", [("phone", "+1 two zero two 555 0143")]),
+        ("call +1 202 five five five 0143.", [("phone", "+1 202 five five five 0143")]),
+        ("host 192 dot 168 dot 1 dot 20 is up", [("ip", "192 dot 168 dot 1 dot 20")]),
+        ("ann\u200b.lee@exam\u200bple.org", [("email", "ann\u200b.lee@exam\u200bple.org")]),
+        ("to ann dot lee@example.org", [("email", "ann dot lee@example.org"), ("email", "lee@example.org")]),
+        ("+1 202 555 0143 \u2013 3 of them, one or two", [("phone", "+1 202 555 0143")]),
+        ("mail lee@example.org \u2013 or not", [("email", "lee@example.org")]),
+        ("in 2019 one of 3 or four, five 6 seven", []),
     ],
 )
 def test_personal_data(text, expected):

@@ -1,9 +1,10 @@
 """Personal data in texts, also where it is disguised.
 
 Plain identifiers are found in the text as it is. Then small transducers undo
-disguises: look-alike letters of other scripts, spelled digits, "(at)" and
-"dot". Identifiers that only show in that form are mapped back to the characters
-of the source that they came from.
+disguises: invisible characters, look-alike letters of other scripts, spelled
+digits, also among others, "(at)" and "dot". What they rewrite need not be an
+identifier; the usual patterns decide that on the rewritten text. Identifiers that only
+show in that form are mapped back to the characters of the source that they came from.
 """
 
 from __future__ import annotations
@@ -27,22 +28,31 @@ LOOK_ALIKE |= {chr(0xFF01 + k): chr(0x21 + k) for k in range(94)} | {"。": ".",
 _LOOK_ALIKE_TABLE = str.maketrans(LOOK_ALIKE)
 _LOOK_ALIKE_ANY = re.compile("[" + re.escape("".join(LOOK_ALIKE)) + "]")
 
+#: Characters without width, and the soft hyphen.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_INVISIBLE_ANY = re.compile(f"[{INVISIBLE}]")
+
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _AT = r"(?:\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+)"
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
-#: What is rewritten: an address with at least one disguised sign, or seven and more spelled digits.
+#: A digit, a group of digits or a spelled one, and what may stand before the next.
+_NUMBER = rf"(?:[0-9]++|{_DIGIT}\b)"
+_GAP = r"(?:[\s,().-]+(?:dot\s+)?)"
+#: What is rewritten: an address with at least one disguised sign, or four and more numbers in a row.
 _DISGUISE = re.compile(
     rf"(?P<address>(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]++)*+"
     rf"(?:{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)+|\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)+|@[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)+))"
-    rf"|(?P<digits>\b(?:plus[\s-]+)?{_DIGIT}(?:[\s,-]+(?:dot[\s-]+)?{_DIGIT}){{3,}}\b)",
+    rf"|(?P<digits>\b(?:plus[\s-]+)?{_NUMBER}(?:{_GAP}{_NUMBER}){{3,}}+)",
     re.IGNORECASE,
 )
 _AT_OR_DOT = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE)
-_SPELLED = re.compile(rf"[\s,-]*(?P<word>plus|dot|{_DIGIT})", re.IGNORECASE)
+_SPELLED = re.compile(rf"[\s,-]*(?P<word>plus[\s-]*|dot\s*|{_DIGIT})", re.IGNORECASE)
 #: A disguise of signs or digits holds one of these; both are for texts in lower case.
 _BRACKETED = re.compile(r"[(\[{<]\s*(?:at|dot|@|\.)\s*[)\]}>]")
-_TWO_DIGITS = re.compile(rf"{_DIGIT}[\s,-]+(?:dot\s+)?{_DIGIT}")
+_SPELLED_AMONG_DIGITS = re.compile(rf"\b{_DIGIT}{_GAP}{_NUMBER}{_GAP}{_NUMBER}|{_NUMBER}{_GAP}{_NUMBER}{_GAP}{_DIGIT}\b")
+#: What makes an identifier longer than the plain one in it: a disguised sign, or two spelled digits.
+_LONGER = re.compile(rf"{_AT}|{_DOT}|{_DIGIT}\W+{_DIGIT}", re.IGNORECASE)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -127,7 +137,7 @@ def _undisguised(text: str) -> _Rewriter:
             if match["address"]:
                 new, start = ("@" if sign["at"] else "."), sign.start()
             else:
-                word = sign["word"].lower()
+                word = sign["word"].lower().rstrip(" \t\r\n-")
                 new, start = {"plus": "+", "dot": "."}.get(word) or DIGIT_WORDS[word], sign.start("word")
             out.put(new, start, sign.end())
             last = sign.end()
@@ -140,20 +150,31 @@ def _may_be_disguised(text: str) -> bool:
         return True
     if any(sign in text for sign in "([{<") and _BRACKETED.search(text):
         return True
-    return any(word in text for word in DIGIT_WORDS) and _TWO_DIGITS.search(text) is not None
+    return any(word in text for word in DIGIT_WORDS) and _SPELLED_AMONG_DIGITS.search(text) is not None
 
 
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only without disguise; none overlaps a plain one of its kind."""
-    look_alike = not text.isascii() and _LOOK_ALIKE_ANY.search(text) is not None
-    clear = text.translate(_LOOK_ALIKE_TABLE) if look_alike else text
-    if not look_alike and not _may_be_disguised(clear.lower()):
+    """Identifiers that show only without disguise.
+
+    One that overlaps a plain one of its kind counts only if it holds it and
+    goes on with a disguised part, as in "ann dot lee@example.org".
+    """
+    visible, clear = None, text
+    if not text.isascii():
+        if _INVISIBLE_ANY.search(text):
+            visible = [k for k, character in enumerate(text) if character not in INVISIBLE]
+            clear = _INVISIBLE_ANY.sub("", text)
+        clear = clear.translate(_LOOK_ALIKE_TABLE) if _LOOK_ALIKE_ANY.search(clear) else clear
+    if clear is text and not _may_be_disguised(text.lower()):
         return []
     rewritten = _undisguised(clear)
     found = []
     for kind, start, end in plain_identifiers("".join(rewritten.parts)):
         start, end = rewritten.source(start, end)
-        if not any(p.kind == kind and p.start < end and start < p.end for p in plain):
+        if visible:
+            start, end = visible[start], visible[end - 1] + 1
+        within = [p for p in plain if p.kind == kind and p.start < end and start < p.end]
+        if not within or (start <= within[0].start and within[-1].end <= end and _LONGER.search(text[start : within[0].start] + text[within[-1].end : end])):
             found.append(Span(kind, start, end))
     return found
 
