@@ -103,6 +103,28 @@ def test_exact_duplicates(spark):
     assert got == {1: (3, 3, False), 2: (3, 3, False), 3: (3, 3, True), 4: (4, 1, True), 5: (6, 2, False), 6: (6, 2, True)}
 
 
+def test_exact_duplicates_of_earlier_documents(spark, odd, none):
+    earlier = spark.createDataFrame([(1, "a b"), (2, "a  b"), (3, "c"), (4, None)], "doc_id long, text string")
+    later = spark.createDataFrame([(1, "ab"), (5, "a b      "), (6, " "), (7, "d"), (8, "d "), (9, "e"), (None, "c")], "doc_id long, text string")
+    history = exact_duplicates.history_index(earlier)
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates.exact_duplicates(later, history).collect()}
+    assert got == {1: (2, 2, False), 5: (2, 2, False), 6: (4, 1, False), None: (3, 1, False), 7: (8, 2, False), 8: (8, 2, True), 9: (9, 1, True)}
+    assert not any(r.kept for r in exact_duplicates.exact_duplicates(odd, exact_duplicates.history_index(odd)).collect())
+    assert exact_duplicates.exact_duplicates(odd, exact_duplicates.history_index(none)).where("kept").count() == 5
+    assert exact_duplicates.exact_duplicates(none, history).count() == 0
+
+
+def test_exact_duplicates_equal_a_plain_count(spark):
+    draw = random.Random(3)
+    rows = [(k, " " * draw.randint(0, 2) + draw.choice("abcdefgh") * draw.randint(0, 3)) for k in range(400)]
+    groups = {}
+    for k, text in rows:
+        groups.setdefault(text.replace(" ", ""), []).append((-len(text), k))
+    want = {k: (min(same)[1], len(same), min(same)[1] == k) for same in groups.values() for _, k in same}
+    got = exact_duplicates.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == want
+
+
 def test_languages_on_held_out_texts(spark):
     rows = [(k, prose(k, 40, "aeioulnrst" if k % 2 else "kzwxyqjgbo"), "one" if k % 2 else "two") for k in range(120)]
     documents = spark.createDataFrame(rows + [(500, "123 !", None), (501, None, "one")], "doc_id long, text string, lang string")

@@ -4,6 +4,10 @@
 number of digests. A slot holds the full digest and the document that stays.
 `exact_duplicates` looks every document up: a byte-wise equal digest makes it a
 repeat; documents that the index does not hold have a text of their own.
+
+For a corpus that grows, `history_index` keeps the digests of all earlier
+documents. Repeats of those are found by lookups alone; only what the history
+does not hold is grouped.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Rows per bucket, on average, and per lookup task at most (about).
 BUCKET_ROWS = 50_000
 
-_INDEX = "bucket int, n_rows long, level_sizes array<int>, bits binary, digests binary, keep_id array<long>, keep_row array<long>, group_size array<long>"
+_INDEX = "bucket int, n_buckets long, n_rows long, level_sizes array<int>, bits binary, digests binary, keep_id array<long>, keep_row array<long>, group_size array<long>"
 _FOUND = "doc_id long, keep_id long, group_size long, kept boolean, digest binary"
 
 
@@ -43,6 +47,7 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "bucket": sorted_by_slot.column("bucket").slice(0, 1),
+            "n_buckets": sorted_by_slot.column("n_buckets").slice(0, 1),
             "n_rows": pa.array([int(table.column("group_size").to_numpy().sum())], pa.int64()),
             "level_sizes": pa.array([[len(x) for x in levels]], pa.list_(pa.int32())),
             "bits": pa.array([np.packbits(np.concatenate(levels)).tobytes()], pa.binary()),
@@ -52,16 +57,16 @@ def _build(table: pa.Table) -> pa.Table:
     )
 
 
-def digest_index(digests: DataFrame) -> DataFrame:
-    """A perfect-hash index of the digests that more than one row holds.
+def digest_index(digests: DataFrame, least: int = 2) -> DataFrame:
+    """A perfect-hash index of the digests that at least `least` rows hold.
 
-    `digests` has the columns doc_id, row, n_points, digest and bucket. Of the
+    `digests` has the columns doc_id, row, n_points, digest, bucket and n_buckets. Of the
     rows with one digest, that with the most code points stays, then that with
     the smallest doc_id (NULL last).
     """
     first = F.min(F.struct((-F.col("n_points")).alias("n"), F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("row").alias("row")))
-    groups = digests.groupBy("bucket", "digest").agg(first.alias("first"), F.count("*").alias("group_size")).where("group_size > 1")
-    slots = groups.select("bucket", "digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), "group_size")
+    groups = digests.groupBy("n_buckets", "bucket", "digest").agg(first.alias("first"), F.count("*").alias("group_size")).where(F.col("group_size") >= least)
+    slots = groups.select("n_buckets", "bucket", "digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), "group_size")
     return slots.groupBy("bucket").applyInArrow(_build, _INDEX)
 
 
@@ -83,15 +88,7 @@ def _look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "keep_id": pa.array(keep_id, pa.int64()), "group_size": group_size, "kept": kept, "digest": rows.column("digest")})
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
-    """Find documents whose texts are equal but for white space.
-
-    Returns one row per row of `documents`: doc_id, keep_id (the document that
-    stays: most code points, then smallest doc_id), group_size, kept, and
-    text_sha256 of the text without white space. A NULL text is empty; empty
-    texts are equal to each other. Of rows that agree in text and doc_id, one
-    is kept. A NULL doc_id comes last. Other columns are not read.
-    """
+def _digests(documents: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     digests = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -99,16 +96,60 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         F.unhex(text_digest(text)).alias("digest"),
         F.monotonically_increasing_id().alias("row"),
     )
-    digests = stored(digests, "exact-duplicates")
-    n_buckets = digests.count() // BUCKET_ROWS + 1
-    digests = digests.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(n_buckets)).cast("int"))
-    index = stored(digest_index(digests), "exact-duplicates")
+    return stored(digests, "exact-duplicates")
+
+
+def _in_buckets(digests: DataFrame, n_buckets: int) -> DataFrame:
+    return digests.withColumns({"n_buckets": F.lit(n_buckets).cast("long"), "bucket": F.pmod(F.xxhash64("digest"), F.lit(n_buckets)).cast("int")})
 
-    # Copies of one text share a bucket: buckets with many go to several tasks, each with the bucket's index.
-    parts = index.select("bucket", (F.floor(F.col("n_rows") / BUCKET_ROWS) + 1).cast("int").alias("n_parts"))
-    dealt = digests.join(parts, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("row"), F.coalesce("n_parts", F.lit(1))).cast("int")).drop("n_parts", "n_points")
+
+def _looked_up(digests: DataFrame, index: DataFrame, held: DataFrame) -> DataFrame:
+    """Look `digests` up in `index`; a bucket of which `held` says many n_rows goes to several tasks, each with the bucket's index."""
+    parts = held.select("bucket", (F.floor(F.col("n_rows") / BUCKET_ROWS) + 1).cast("int").alias("n_parts"))
+    dealt = digests.join(parts, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("row"), F.coalesce("n_parts", F.lit(1))).cast("int")).drop("n_parts", "n_points", "n_buckets")
     indexes = index.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).drop("n_parts")
-    found = dealt.groupBy("bucket", "part").cogroup(indexes.groupBy("bucket", "part")).applyInArrow(_look_up, _FOUND)
+    return dealt.groupBy("bucket", "part").cogroup(indexes.groupBy("bucket", "part")).applyInArrow(_look_up, _FOUND)
+
+
+def _grouped(digests: DataFrame) -> DataFrame:
+    digests = _in_buckets(digests, digests.count() // BUCKET_ROWS + 1)
+    index = stored(digest_index(digests), "exact-duplicates")
+    return _looked_up(digests, index, index)
+
+
+def history_index(documents: DataFrame) -> DataFrame:
+    """An index of all texts of `documents`, for `exact_duplicates` of later ones; store it as a table.
+
+    Each text has the document that stays, as `exact_duplicates` chooses it.
+    """
+    digests = _digests(documents)
+    return digest_index(_in_buckets(digests, digests.count() // BUCKET_ROWS + 1), 1)
+
+
+def exact_duplicates(documents: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Find documents whose texts are equal but for white space.
+
+    Returns one row per row of `documents`: doc_id, keep_id (the document that
+    stays: most code points, then smallest doc_id), group_size, kept, and
+    text_sha256 of the text without white space. A NULL text is empty; empty
+    texts are equal to each other. Of rows that agree in text and doc_id, one
+    is kept. A NULL doc_id comes last. Other columns are not read.
+
+    With the `history_index` of earlier documents, a document that repeats one
+    of them is not kept: keep_id is the earlier document, and group_size counts
+    the earlier ones with that text. The others are compared among themselves.
+    """
+    digests = _digests(documents)
+    known = None if history is None else history.select("n_buckets").first()
+    if known:
+        # Rows are numbered from 0, in the history too: below, none is taken for an earlier one.
+        later = _in_buckets(digests.withColumn("row", -1 - F.col("row")), known.n_buckets)
+        sizes = stored(later.groupBy("bucket").agg(F.count("*").alias("n_rows")), "exact-duplicates")
+        repeats = stored(_looked_up(later, history, sizes).where("not kept"), "exact-duplicates")
+        held = stored(repeats.select("digest").distinct(), "exact-duplicates")
+        found = repeats.unionByName(_grouped(stored(digests.join(held, "digest", "left_anti"), "exact-duplicates")))
+    else:
+        found = _grouped(digests)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
