@@ -293,6 +293,24 @@ def test_repeated_passages_with_several_changed_words(spark):
     assert len(got) >= 0.9 * 150 and all(k % 2 for k in got)
 
 
+def test_links_join_all_similar_paragraphs_that_start_alike(spark, monkeypatch):
+    """Chains of paragraphs under one opening: each is similar to the next one only."""
+    monkeypatch.setattr(repeated_passages, "BLOCK", 150)
+    opening, texts = prose(8000, 5).split(), {}
+    for k in range(60):
+        words = prose(8001 + k, 20).split()
+        for step in range(8):
+            texts[len(texts)] = " ".join([*opening, *words])
+            words[2 * step : 2 * step + 2] = [f"changed{k}x{step}", f"altered{k}x{step}"]
+    cut = spark.createDataFrame([(k, k, 0, len(t), 1, k) for k, t in texts.items()], "doc_id long, mark long, start int, end int, first long, digest long")
+    found = repeated_passages._links(cut, spark.createDataFrame([*texts.items()], "mark long, text string"))
+    group = {k: k for k in texts}
+    for u, v in found.collect():
+        assert u // 8 == v // 8 and abs(u - v) == 1
+        group = {k: group[u] if g == group[v] else g for k, g in group.items()}
+    assert len({*group.values()}) == 60
+
+
 @pytest.mark.skipif(not TOKENIZER.is_file(), reason="needs the tokenizer's definition")
 def test_packing_is_a_round_trip(spark, odd):
     rows = odd.where("doc_id is not null").dropDuplicates(["doc_id"])

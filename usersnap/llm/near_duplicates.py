@@ -66,10 +66,11 @@ def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tupl
     Sets are linked if 100 * intersection >= percent * union. If `blocks` holds
     two values, only pairs of sets of different blocks are compared.
 
-    Linked sets have at least `percent` % of either in common. So if each is
-    sorted in the same way, rarest elements first, they share an element of
-    what comes before the last `percent` % (the prefix filter of similarity
-    joins). Only sets that share one are compared, by all their elements.
+    Linked sets have at least `percent` % of either in common, and more if no set
+    is that small. So if each is sorted in the same way, rarest elements first,
+    they share an element of what comes before that many last ones (the prefix
+    filter of similarity joins). Only sets that share one are compared, by all
+    their elements.
     """
     if len(sets) < 2:
         return []
@@ -82,7 +83,9 @@ def links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tupl
     row = np.repeat(np.arange(len(sets)), sizes)
 
     rarest = elements[np.lexsort((elements, counts[elements], row))]
-    early = np.arange(len(row)) - rows[row] <= (sizes - (sizes * percent + 99) // 100)[row]
+    smallest = np.maximum((sizes * percent + 99) // 100, sizes[0])
+    in_common = -(-percent * (sizes + smallest) // (100 + percent))
+    early = np.arange(len(row)) - rows[row] <= (sizes - in_common)[row]
     early &= counts[rarest] > 1
     element, owner = rarest[early], row[early]
     # `holders` lists the sets of each element, small sets first; those before place[i] are smaller than the owner of i.

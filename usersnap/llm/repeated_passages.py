@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from usersnap.llm.near_duplicates import links
 from usersnap.llm.textbytes import buffers, mix, row_blocks, words
 from usersnap.operators.graph import component_roots
 from usersnap.workspace import stored
@@ -32,9 +33,8 @@ PARAGRAPH = 25
 NEIGHBOURHOOD = 26
 #: Least similarity of linked paragraphs, in percent: 23 of their 25 words are the same.
 SIMILAR = 80
-#: With 8 bands of 3 places, paragraphs with 23 equal words share none with a chance of 6 in 10,000.
-BANDS = 8
-PLACES = 3
+#: Paragraphs that a task compares with each other, or with as many others.
+BLOCK = 40_000
 _NONE = np.iinfo(np.uint64).max
 
 
@@ -82,21 +82,14 @@ def word_sets(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
     return (mix(members + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The MinHash bands of each paragraph's words. Paragraphs that start differently share none."""
-    for batch in batches:
-        n = batch.num_rows
-        members = batch.column("words").flatten().to_numpy().view(np.uint32).astype(np.uint64).reshape(n, PARAGRAPH)
-        first = batch.column("first").to_numpy().view(np.uint64)
-        bands = np.empty((n, BANDS), np.uint64)
-        for band in range(BANDS):
-            key = mix(first + np.uint64(band))
-            for place in range(PLACES):
-                seed = np.uint64((band * PLACES + place + 1) * 0xD1B54A32D192ED03 % (1 << 64))
-                key = mix(key ^ mix(members + seed).min(axis=1))
-            bands[:, band] = key
-        digests = np.repeat(batch.column("digest").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(bands.ravel().view(np.int64))], names=["digest", "band"])
+def _alike(table: pa.Table) -> pa.Table:
+    """Links that join all similar paragraphs among those that start alike."""
+    digest = table.column("digest").to_numpy()
+    members = table.column("words").combine_chunks().flatten().to_numpy().view(np.uint32).astype(np.uint64).reshape(-1, PARAGRAPH)
+    # Words count as different where the paragraphs' openings are.
+    sets = mix(members ^ mix(table.column("first").to_numpy().view(np.uint64))[:, None])
+    pairs = np.array(links([*sets], table.column("block").to_numpy(), SIMILAR), np.int64).reshape(-1, 2)
+    return pa.table({"u": digest[pairs[:, 0]], "v": digest[pairs[:, 1]]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +126,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(cut: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (u, v) of digests whose paragraphs start alike and are similar."""
+    """Pairs (u, v) of digests that join all paragraphs that start alike and are similar."""
     starts = cut.groupBy("first").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("first")
     varied = cut.join(stored(starts, "passages"), "first")
     # Only these paragraphs are read again, each in one document that has it.
@@ -143,15 +136,17 @@ def _links(cut: DataFrame, texts: DataFrame) -> DataFrame:
     passages = cut_out.select("p.digest", "p.first", F.expr("substring(text, p.start + 1, p.end - p.start)").alias("passage"))
     read = passages.mapInArrow(_read, "digest long, first long, words array<int>")
     distinct = stored(read.groupBy("digest").agg(F.first("first").alias("first"), F.first("words").alias("words")), "passages")
-    banded = stored(distinct.mapInArrow(_banded, "digest long, band long"), "passages")
-    # Each band has two representatives, so that paragraphs unlike the first one may still be like the other.
-    ends = banded.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    leaders = stored(ends.select("band", F.explode(F.array("low", "high")).alias("leader")), "passages")
-    pairs = banded.join(leaders, "band").where("digest != leader").select("digest", "leader").distinct()
-    theirs = distinct.select(F.col("digest").alias("leader"), F.col("words").alias("leader_words"))
-    both = F.size(F.array_intersect("words", "leader_words"))
-    compared = stored(pairs, "passages").join(distinct, "digest").join(theirs, "leader")
-    return compared.where(100 * both >= SIMILAR * (2 * PARAGRAPH - both)).select(F.col("digest").alias("u"), F.col("leader").alias("v"))
+    # Openings that few paragraphs share are dealt to common groups. Those of many are cut into blocks, and each pair of blocks is a group.
+    n_groups = distinct.count() // BLOCK + 1
+    openings = stored(distinct.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks")), "passages")
+    dealt = (
+        distinct.join(openings, "first")
+        .withColumn("block", F.pmod("digest", "n_blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("opening", F.when(F.col("n_blocks") > 1, F.col("first")))
+        .select(F.pmod(F.xxhash64("first"), F.lit(n_groups)).alias("group"), "opening", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "digest", "first", "words", "block")
+    )
+    return dealt.groupBy("group", "opening", "low", "high").applyInArrow(_alike, "u long, v long")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
