@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from usersnap.operators import dependencies
 from usersnap.operators.dependencies import column_dependencies
 from usersnap.operators.networks import heavy_networks
 from usersnap.operators.slips import probable_slips
@@ -75,6 +76,16 @@ def test_dependencies_equal_a_count_of_exceptions(spark):
     assert column_dependencies(table.where("false"), columns, 0.01).count() == 0
 
 
+def test_dependencies_that_fail_early_are_not_counted_further(spark, monkeypatch):
+    draw = random.Random(10)
+    rows = [(f"{k % 300}", f"{k % 300 % 7}", *(f"{draw.randint(0, 4)}" for _ in range(3))) for k in range(3000)]
+    counted, count = [], dependencies._violations
+    monkeypatch.setattr(dependencies, "_violations", lambda folded, tried, *part: counted.append(len(tried)) or count(folded, tried, *part))
+    got = column_dependencies(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), ["a", "b", "c", "d", "e"], 0.01)
+    assert [tuple(r) for r in got.collect()] == [("a", "b", 3000, 0)]
+    assert counted[0] == 20 and counted[1:3] == [1, 1] and sum(counted[4:]) == 0
+
+
 def test_slips_of_every_kind(spark):
     counts = [("mail.org", 50), ("mial.org", 2), ("mai.org", 3), ("maill.org", 10), ("mall.org", 11), ("mlia.org", 1), ("nail.org", 50), ("rg", 1), ("gr", 9), ("org", 5)]
     got = {tuple(r) for r in probable_slips(spark.createDataFrame(counts, "domain string, users long"), "domain", "users", 5).collect()}
