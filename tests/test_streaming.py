@@ -8,6 +8,7 @@ import time
 
 
 from usersnap.streaming import jobs
+from usersnap.streaming.source import landed_records, parsed_landings
 
 
 def _land(root, day, name, ids, mtime=None, text=None):
@@ -116,3 +117,10 @@ def test_refresh_keeps_the_report_current(spark, scratch):
     assert users() == 3
     _land(root, "2026-10-02", "b.json", [4])
     assert users() == 1
+
+
+def test_each_file_is_parsed_once(spark):
+    files = spark.createDataFrame([("a", '[{"id": "1"}]')], "file_name string, content string").selectExpr("*", "date'2026-10-01' snapshot_day", "now() landed_at").repartition(2)
+    counts = landed_records(parsed_landings(files)).groupBy("country").count()
+    # One parse for arrays, one for lines.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
