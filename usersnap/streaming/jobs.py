@@ -224,11 +224,12 @@ def run_daily_users_late_cutoff(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_landings(batch).where(F.col("status") == "accepted").persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parsed_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            accepted = parsed.where(F.col("status") == "accepted")
             counted = F.unix_micros("landed_at") < _deadline_micros(F.col("snapshot_day"), allowance_days)
-            _write_batch_partition(parsed.where(~counted).select("file_name", "snapshot_day", "landed_at"), f"{out}/dropped", batch_id, [])
-            kept = parsed.where(counted)
+            _write_batch_partition(accepted.where(~counted).select("file_name", "snapshot_day", "landed_at"), f"{out}/dropped", batch_id, [])
+            kept = accepted.where(counted)
             _write_batch_partition(kept.select("snapshot_day", "file_name", "landed_at"), f"{out}/files", batch_id, [])
             pairs = landed_records(kept).where(F.col("id").isNotNull()).select("snapshot_day", "id").distinct()
             _write_batch_partition(pairs, f"{out}/pairs", batch_id, ["snapshot_day"])
