@@ -8,7 +8,7 @@ import time
 
 
 from usersnap.streaming import jobs
-from usersnap.streaming.source import landed_records, parsed_landings
+from usersnap.streaming.source import landed_records, landing_stream, parsed_landings
 
 
 def _land(root, day, name, ids, mtime=None, text=None):
@@ -124,3 +124,16 @@ def test_each_file_is_parsed_once(spark):
     counts = landed_records(parsed_landings(files)).groupBy("country").count()
     # One parse for arrays, one for lines.
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
+
+
+def test_the_stream_lists_folders_and_takes_only_files_in_them(spark, scratch):
+    root = os.path.join(scratch, "in")
+    for n in range(40):
+        _land(root, "2026-10-01", f"f{n}.json", [n])
+    _land(root, "2026-10-01", "notes.txt", [90])
+    _land(root, "2026-10-01/older", "g.json", [91])
+    _land(root, ".", "h.json", [92])
+    stream = landing_stream(spark, root)
+    query = stream.select("file_name").writeStream.format("memory").queryName("landed_names").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert {r[0] for r in spark.table("landed_names").collect()} == {f"landing/users/2026-10-01/f{n}.json" for n in range(40)}

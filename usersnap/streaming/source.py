@@ -42,9 +42,12 @@ def landing_stream(
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{root}/{pattern}")
+    # Spark lists each path that the pattern matches in a task of its own: one for each folder, not for each file.
+    folders, _, names = pattern.rpartition("/")
+    files = reader.option("pathGlobFilter", names).load(f"{root}/{folders}")
     name = file_name_of(F.col("path"), root)
-    return files.select(
+    # A file that lies where a folder is expected is not a landing.
+    return files.where(F.size(F.split(name, "/")) == len(pattern.split("/"))).select(
         name.alias("file_name"),
         snapshot_day_of(name).alias("snapshot_day"),
         F.col("modificationTime").alias("landed_at"),
