@@ -52,3 +52,9 @@ def test_word_counts_of_odd_texts(spark):
     repeated = spark.createDataFrame([("Über-Gärten",)] * 7, "text string")
     assert {r.word: r.n for r in spelling.word_counts(repeated).collect()} == {"gärten": 7}
     assert spelling.spelling_variants(spelling.word_counts(repeated.where("false"))).count() == 0
+
+
+def test_words_are_not_sent_to_every_executor(spark):
+    listed = spark.createDataFrame([("planet",), ("planets",), ("orchid",)], "word string")
+    plan = spelling.near_words(listed)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

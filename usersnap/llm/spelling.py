@@ -10,6 +10,10 @@ read the end of its word has arrived at a neighbour.
 The trie is kept for the words read forwards and backwards. Either the first half
 of a word or its second half is free of the edit, so states start in the middle,
 where a node has few edges, and not at the root.
+
+Tables that grow with the words are joined by sorting (`merge`). Spark takes a
+table for as small as it was before its words were spelled out, and would send
+gigabytes of places to the driver and every executor.
 """
 
 from __future__ import annotations
@@ -145,7 +149,7 @@ def _alike_in_half(listed: DataFrame) -> DataFrame:
     head = F.floor(F.col("shorter") / 2).cast("int")
     halves = F.array(F.xxhash64(F.lit(0), F.substr("word", F.lit(1), head)), F.xxhash64(F.lit(1), F.expr("right(word, shorter - cast(floor(shorter / 2) as int))")))
     keyed = stored(lengths.select("word", "shorter", F.explode(halves).alias("half")), "spelling")
-    pairs = keyed.join(keyed.withColumnRenamed("word", "near"), ["shorter", "half"]).where("word != near")
+    pairs = keyed.join(keyed.withColumnRenamed("word", "near").hint("merge"), ["shorter", "half"]).where("word != near")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
 
 
@@ -158,16 +162,16 @@ def near_words(listed: DataFrame) -> DataFrame:
     places = _spelled(listed.where(F.length("word") <= LONG))
     edges = stored(_edges(places), "spelling")
     plain = edges.where("skipped = ''").select("node", "label", "child")
-    asked = _edits(places).join(edges, ["node", "label"]).where("skipped != avoid")
+    asked = _edits(places).join(edges.hint("merge"), ["node", "label"]).where("skipped != avoid")
     frontier = stored(asked.select("word", "rest", F.col("child").alias("node")), "spelling")
     arrived = frontier.where("rest = ''")
     while not (left := frontier.where("rest != ''")).isEmpty():
         step = left.select("word", "node", F.substr("rest", F.lit(1), F.lit(1)).alias("label"), F.substr("rest", F.lit(2)).alias("rest"))
-        frontier = stored(step.join(plain, ["node", "label"]).select("word", "rest", F.col("child").alias("node")), "spelling")
+        frontier = stored(step.join(plain.hint("merge"), ["node", "label"]).select("word", "rest", F.col("child").alias("node")), "spelling")
         arrived = arrived.unionByName(frontier.where("rest = ''"))
     ends = places.where("at = size").select(_node("spelled").alias("node"), F.col("word").alias("near"))
     # Nodes are told apart by a hash of their letters; the distance itself settles each pair.
-    found = arrived.join(ends, "node").where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+    found = arrived.join(ends.hint("merge"), "node").where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
     long = listed.where(F.length("word") >= LONG)
     if not long.isEmpty():
         found = found.unionByName(_alike_in_half(long))
@@ -179,7 +183,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     ways = stored(forms.select("word", F.col("form").alias("root")), "spelling")
     while True:
         further = ways.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(ways.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling")
+        moved = stored(ways.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling")
         ways = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             return ways
@@ -196,14 +200,14 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     """
     counts = stored(counts.where("word is not null").select("word", F.col("n").cast("long").alias("n")), "spelling")
     pairs = near_words(counts.select("word"))
-    sized = pairs.join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    sized = pairs.join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")))
     nearest = sized.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    joined = counts.join(nearest, "word", "left")
+    joined = counts.join(nearest.hint("merge"), "word", "left")
     is_form = -F.col("best.n") >= FACTOR * F.col("n")
     known = stored(joined.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("best.word")).alias("form"), F.when(is_form, -F.col("best.n")).alias("form_n")), "spelling")
     roots = _roots(known.where("form is not null"))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def document_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
