@@ -40,41 +40,45 @@ def compare_sets(left: DataFrame, right: DataFrame, keys: Sequence[str], payload
     return _combine(tagged, keys, payload)
 
 
-def day_pairs(days: DataFrame) -> DataFrame:
-    """Each snapshot day with the snapshot day after it (NULL for the last).
+#: Snapshot days whose presence one number holds, beside the day before them.
+DAYS_PER_BLOCK = 62
+
+
+def day_bits(days: DataFrame) -> DataFrame:
+    """Each snapshot day with its block of days and its bit (from 1) in the block's number.
 
     `days` holds one row per calendar day, so the single-partition window is
     over a handful of rows.
     """
-    return days.select("snapshot_day").distinct().withColumn(
-        "next_day", F.lead("snapshot_day").over(Window.orderBy("snapshot_day"))
+    index = F.row_number().over(Window.orderBy("snapshot_day")) - 1
+    return days.select("snapshot_day").distinct().select(
+        "snapshot_day", F.floor(index / DAYS_PER_BLOCK).cast("int").alias("_block"), (index % DAYS_PER_BLOCK + 1).alias("_bit")
     )
 
 
 def day_over_day(rows: DataFrame, days: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
     """For every day and key: present today, present the previous snapshot day, payload set differs.
 
-    Each row counts for its own day and, tagged as "previous", for the next
-    snapshot day (`explode` of the two), so one scan feeds both sides.
+    The days on which a record is present are the bits of one number per block
+    of days, so a record is shuffled once however many days it is compared on.
+    Bit 0 is the last day of the block before.
     """
-    pairs = F.broadcast(day_pairs(days))
-    both = F.array(
-        F.struct(F.col("snapshot_day").alias("day"), F.lit(False).alias("_left")),
-        F.struct(F.col("next_day").alias("day"), F.lit(True).alias("_left")),
-    )
-    tagged = (
-        rows.join(pairs, "snapshot_day")
-        .select(key, *payload, F.explode(both).alias("_t"))
-        .where(F.col("_t.day").isNotNull())
-        .select(F.col("_t.day").alias("snapshot_day"), key, *payload, F.col("_t._left").alias("_left"))
-    )
-    return _combine(tagged, ["snapshot_day", key], payload).select(
+    bits = day_bits(days)
+    own = bits.select("snapshot_day", "_block", F.expr("shiftleft(1L, _bit)").alias("_on"))
+    carried = bits.where(F.col("_bit") == DAYS_PER_BLOCK).select("snapshot_day", (F.col("_block") + 1).alias("_block"), F.lit(1).cast("bigint").alias("_on"))
+    placed = rows.join(F.broadcast(own.unionByName(carried)), "snapshot_day")
+    per_record = placed.groupBy("_block", key, *payload).agg(F.bit_or("_on").alias("_on"))
+    # A bit that differs from the one before it: the record came or went on that day.
+    turned = F.col("_on").bitwiseXOR(F.shiftleft("_on", 1))
+    per_key = per_record.groupBy("_block", key).agg(F.bit_or("_on").alias("_on"), F.bit_or(turned).alias("_turned"))
+    compared = per_key.join(F.broadcast(bits), "_block").select(
         "snapshot_day",
         key,
-        F.col("in_right").alias("today"),
-        F.col("in_left").alias("previous"),
-        "differs",
+        F.expr("getbit(_on, _bit) = 1").alias("today"),
+        F.expr("getbit(_on, _bit - 1) = 1").alias("previous"),
+        F.expr("getbit(_turned, _bit) = 1").alias("differs"),
     )
+    return compared.where(F.col("today") | F.col("previous"))
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
