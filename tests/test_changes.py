@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from usersnap.operators.changes import DAYS_PER_BLOCK, day_over_day
 
 
@@ -23,3 +25,10 @@ def test_days_are_compared_as_sets_across_blocks_of_days(spark):
     calendar = spark.createDataFrame([(d,) for d in days], "snapshot_day date")
     got = day_over_day(frame, calendar, "key", ["payload"])
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_a_record_is_shuffled_once_for_all_its_days(spark):
+    days = spark.createDataFrame([(dt.date(2026, 1, d),) for d in (1, 2, 3)], "snapshot_day date")
+    rows = days.withColumn("key", F.lit("a")).coalesce(1)
+    plan = day_over_day(rows, days, "key", [])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
