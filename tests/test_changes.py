@@ -8,6 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from usersnap.operators.changes import DAYS_PER_BLOCK, day_over_day
+from usersnap.plans.quality import duplicate_rows_per_landing
+from usersnap.schema import RAW_FIELDS
 
 
 def test_days_are_compared_as_sets_across_blocks_of_days(spark):
@@ -32,3 +34,13 @@ def test_a_record_is_shuffled_once_for_all_its_days(spark):
     rows = days.withColumn("key", F.lit("a")).coalesce(1)
     plan = day_over_day(rows, days, "key", [])._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan
+
+
+def test_repeated_rows_tell_missing_from_empty_values(spark, scratch):
+    fields = ", ".join(f"{c} string" for c in RAW_FIELDS)
+    plain = ["a"] * len(RAW_FIELDS)
+    records = [plain, plain, ["", *plain[1:]], [None, *plain[1:]], [None, *plain[1:]], [plain[0], None, *plain[2:]]]
+    rows = [(1, k, *r) for k, r in enumerate(records)] + [(2, 0, *plain)]
+    spark.createDataFrame(rows, f"landing_id long, row_in_file int, {fields}").write.parquet(f"{scratch}/user_records.parquet")
+    got = duplicate_rows_per_landing(spark, scratch)
+    assert sorted(map(tuple, got.collect())) == [(1, 6, 4, 2), (2, 1, 1, 0)]
