@@ -104,3 +104,16 @@ def test_insight_report_scans_input_once(spark, tables_dir):
     records = spark.read.parquet(f"{tables_dir}/user_records.parquet")
     plan = insight_report(records)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_insight_report_counts_ids_once_for_all_reports(spark):
+    # Made-up users: id 1 is in each of 70 reports, every other id in one; one report has no name.
+    rows = [(day or None, "Peru", f"u{i}@x.org", i) for day in range(70) for i in ("1", f"only{day}", None)]
+    users = spark.createDataFrame(rows, "day int, country string, email string, id string")
+    reports = users.select("day")
+    got = insight_report(users, by=["day"], reports=reports)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, insight_report(users, by=["day"]).collect()))
+    assert {r["value"] for r in got.where("section = 'users'").collect()} == {2}
+    # No group is made for each id and day.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [day" in line and ", id#" in line.split("]")[0]]
