@@ -137,3 +137,20 @@ def test_the_stream_lists_folders_and_takes_only_files_in_them(spark, scratch):
     query = stream.select("file_name").writeStream.format("memory").queryName("landed_names").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     query.awaitTermination()
     assert {r[0] for r in spark.table("landed_names").collect()} == {f"landing/users/2026-10-01/f{n}.json" for n in range(40)}
+
+
+def test_batches_are_written_without_keeping_their_records(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the records of a batch are kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    root = os.path.join(scratch, "in")
+    _land(root, "2026-10-01", "a.json", [1, 2])
+    # A cut-off download, made up for this test.
+    _land(root, "2026-10-01", "b.json", [], text='[{"id": "4"')
+    for name, run, read in (("history", jobs.run_snapshot_history, jobs.read_history), ("target", jobs.run_snapshot_refresh, jobs.read_target)):
+        out = os.path.join(scratch, name)
+        run(spark, root, f"{out}/rows", f"{out}/rejected", f"{out}/ckpt")
+        assert _ids(read(spark, f"{out}/rows")) == ["1", "2"]
+        refused = jobs.rejected_files(spark, f"{out}/rejected").select("file_name", "reason", "snapshot_day").collect()
+        assert [(r[0], r[1], str(r[2])) for r in refused] == [("landing/users/2026-10-01/b.json", "malformed", "2026-10-01")]

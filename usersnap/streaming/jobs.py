@@ -9,7 +9,7 @@ is written for a batch before its files are fully parsed.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from usersnap.operators.clean import clean_users
@@ -37,20 +37,17 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by
     )
 
 
-def _summary(parsed: DataFrame):
-    """Newest snapshot day among accepted files and the number of rejected files, in one pass."""
-    accepted = F.col("status") == "accepted"
-    return parsed.agg(
-        F.max(F.when(accepted, F.col("snapshot_day"))).alias("newest"),
-        F.count_if(~accepted).alias("rejected"),
-    ).first()
+def _rejected() -> Column:
+    """The rejected files of a batch with their reasons: an aggregate no longer than the batch's list of files."""
+    file = F.struct("file_name", F.unix_date("snapshot_day").alias("day"), F.unix_micros("landed_at").alias("micros"), F.col("status").alias("reason"))
+    return F.collect_list(F.when(F.col("status") != "accepted", file)).alias("rejected")
 
 
-def _record_rejected(parsed: DataFrame, path: str, batch_id: int, rejected: int) -> None:
-    if not rejected:
+def _record_rejected(spark: SparkSession, files: list, path: str, batch_id: int) -> None:
+    if not files:
         return
-    rows = parsed.where(F.col("status") != "accepted").select(
-        "file_name", "snapshot_day", "landed_at", F.col("status").alias("reason")
+    rows = spark.createDataFrame([tuple(f) for f in files], "file_name string, day int, micros long, reason string").select(
+        "file_name", F.date_from_unix_date("day").alias("snapshot_day"), F.timestamp_micros("micros").alias("landed_at"), "reason"
     )
     _write_batch_partition(rows, path, batch_id, [])
 
@@ -79,8 +76,8 @@ def run_snapshot_refresh(
 ) -> None:
     """Keep `target` equal to the accepted files of the newest snapshot day seen so far.
 
-    Per batch: files are parsed and classified first (rejected ones are
-    recorded with their reason); then the batch's rows of its newest day are
+    Per batch: files are classified first (rejected ones are recorded with
+    their reason); then the batch's files of its newest day are read again and
     written as the batch's own (day, batch) partition, unless an even newer
     day is already in the target (older days are not applied). Nothing is
     ever deleted: the target as read (`read_target`) is the newest day
@@ -96,18 +93,16 @@ def run_snapshot_refresh(
     state = {"current": _read(spark, target, HISTORY_SCHEMA).agg(F.max("snapshot_day")).first()[0]}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            summary = _summary(parsed)
-            _record_rejected(parsed, rejected, batch_id, summary["rejected"])
-            newest, current = summary["newest"], state["current"]
-            if newest is None or (current is not None and newest < current):
-                return
-            rows = clean_users(landed_records(parsed)).where(F.col("snapshot_day") == F.lit(newest))
-            _write_batch_partition(rows.select(*HISTORY_COLUMNS), target, batch_id, ["snapshot_day"])
-            state["current"] = newest
-        finally:
-            parsed.unpersist()
+        accepted_day = F.when(F.col("status") == "accepted", F.col("snapshot_day"))
+        summary = parsed_landings(batch).agg(F.max(accepted_day).alias("newest"), _rejected()).first()
+        _record_rejected(spark, summary["rejected"], rejected, batch_id)
+        newest, current = summary["newest"], state["current"]
+        if newest is None or (current is not None and newest < current):
+            return
+        # Parsing one day's files again takes less time than keeping the records of all days.
+        rows = clean_users(landed_records(parsed_landings(batch.where(F.col("snapshot_day") == F.lit(newest)))))
+        _write_batch_partition(rows.select(*HISTORY_COLUMNS), target, batch_id, ["snapshot_day"])
+        state["current"] = newest
         if report is not None:
             _write_batch_partition(insight_report(read_target(spark, target)), report, batch_id, [])
 
@@ -150,19 +145,17 @@ def run_snapshot_history(
     checkpoint: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
-    """Append each new file's cleaned records to `history` exactly once (partitioned by day and batch)."""
+    """Append each new file's cleaned records to `history` exactly once (partitioned by day and batch).
+
+    The files are parsed as they are written; the same pass notes the rejected ones.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            summary = _summary(parsed)
-            _record_rejected(parsed, rejected, batch_id, summary["rejected"])
-            if summary["newest"] is None:
-                return
-            rows = clean_users(landed_records(parsed)).select(*HISTORY_COLUMNS)
-            _write_batch_partition(rows, history, batch_id, ["snapshot_day"])
-        finally:
-            parsed.unpersist()
+        seen = Observation()
+        parsed = parsed_landings(batch).observe(seen, _rejected())
+        rows = clean_users(landed_records(parsed)).select(*HISTORY_COLUMNS)
+        _write_batch_partition(rows, history, batch_id, ["snapshot_day"])
+        _record_rejected(spark, seen.get["rejected"], rejected, batch_id)
 
     stream = landing_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(append), checkpoint)
